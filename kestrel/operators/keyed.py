@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import rank_top_k
+
 
 def upsert(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Put ``updates`` into ``table``: per column, a non-null update wins, else the stored value.
@@ -62,14 +64,7 @@ def scan_prefix(table: DataFrame, key: str, prefix: str, limit: int | None = Non
     rows = table.where(F.col(key).startswith(prefix))
     if limit is None:
         return rows.orderBy(key)
-    top = rows.orderBy(key).limit(limit)
-    return top.withColumn("pos", F.row_number().over(_single_window(key)))
-
-
-def _single_window(order: str):
-    from pyspark.sql import Window
-    # Only applied to a result already cut to a small fixed size.
-    return Window.orderBy(order)
+    return rank_top_k(rows, [F.col(key)], limit, "pos")
 
 
 def scan_range(table: DataFrame, key: str, start: str, stop: str | None = None) -> DataFrame:

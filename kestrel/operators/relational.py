@@ -75,8 +75,9 @@ def undominated_rows(df: DataFrame, key: str, score: str) -> DataFrame:
     The best scores are a partially aggregated group-by, broadcast back
     when they are few, so no key is ever gathered into one task.
     """
-    best = df.groupBy(key).agg(F.max(score).alias("_best"))
-    return (df.join(best, key).where(F.col(score) == F.col("_best")).drop("_best"))
+    best = df.groupBy(key).agg(F.max(score).alias("_best")).withColumnRenamed(key, "_k")
+    joined = df.join(best, df[key].eqNullSafe(F.col("_k")))
+    return joined.where(F.col(score) == F.col("_best")).drop("_best", "_k")
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], score: str, name: str = "rank") -> DataFrame:
@@ -90,7 +91,10 @@ def rank_within(df: DataFrame, keys: Sequence[str], score: str, name: str = "ran
         Window.unboundedPreceding, -1)
     ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")) \
         .drop("_n")
-    return df.join(ranks, [*keys, score])
+    parts = [*keys, score]
+    ranks = ranks.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(parts)], name)
+    joined = df.join(ranks, [df[c].eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(parts)])
+    return joined.drop(*[f"_r{i}" for i in range(len(parts))])
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
@@ -199,3 +203,14 @@ def format_rows(df: DataFrame, template: str, cols: Sequence[str], name: str = "
     """Render ``template`` (``%s`` placeholders) over ``cols``; null renders as 'null'."""
     args = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols]
     return df.withColumn(name, F.format_string(template, *args))
+
+
+
+def rank_top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order``, numbered 1..k in a leading ``name`` column.
+
+    ``limit`` keeps k rows per task before the final merge; the k survivors
+    sit in one partition, sorted, and are numbered there without a window.
+    """
+    top = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return top.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), *df.columns)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,33 +55,36 @@ def user_tag_documents(scores: DataFrame) -> DataFrame:
 
 
 def read_daily_tag_files(spark: SparkSession, folder: str, first_day: str, last_day: str,
-                         prefix: str = "tags_", sep: str = "\t") -> DataFrame:
-    """Rows of the daily files ``<prefix>yyyyMMdd.txt`` for days in [first_day, last_day].
+                         day_regex: str = r"tags_(\d{8})\.txt$", sep: str = "\t") -> DataFrame:
+    """Rows of the daily tag files under ``folder`` for days in [first_day, last_day].
 
-    Days without a file are simply absent. ``file_day`` comes from the name.
+    The day of a file is the first group of ``day_regex`` matched against its
+    path (by default files named ``tags_yyyyMMdd.txt``). Days without a file
+    are simply absent. A record with a wrong field count or a bad number
+    fails the load.
     """
     rows = (spark.read.schema(TAG_SCHEMA).option("sep", sep).option("mode", "FAILFAST")
-            .csv(os.path.join(folder, f"{prefix}*.txt"))
-            .withColumn("file_day", F.regexp_extract(F.col("_metadata.file_name"),
-                                                     rf"^{prefix}(\d{{8}})\.txt$", 1)))
+            .option("recursiveFileLookup", "true").csv(folder)
+            .withColumn("file_day", F.regexp_extract(F.col("_metadata.file_path"), day_regex, 1)))
     return rows.where((F.col("file_day") >= first_day) & (F.col("file_day") <= last_day))
 
 
 def load_daily_tags(spark: SparkSession, folder: str, table: str, first_day: str,
-                    last_day: str) -> DataFrame:
+                    last_day: str, day_regex: str = r"tags_(\d{8})\.txt$") -> DataFrame:
     """Append the daily tag files of a day range to the tag table at ``table``.
 
     The table is created by the first append; reloading days appends them
     again. Returns the rows loaded per day.
     """
-    rows = read_daily_tag_files(spark, folder, first_day, last_day)
+    rows = read_daily_tag_files(spark, folder, first_day, last_day, day_regex)
     rows.write.mode("append").partitionBy("file_day").parquet(table)
     return loaded_days(spark, table)
 
 
 def loaded_days(spark: SparkSession, table: str) -> DataFrame:
     """Rows per ``file_day`` of the tag table."""
-    return spark.read.parquet(table).groupBy("file_day").agg(F.count(F.lit(1)).alias("rows"))
+    rows = spark.read.parquet(table).withColumn("file_day", F.col("file_day").cast("string"))
+    return rows.groupBy("file_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ---------------------------------------------------------------- table jobs
