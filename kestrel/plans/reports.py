@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import collections as C
 from kestrel.operators import relational as R
 from kestrel.session import read_table
+from kestrel.sources.files import select_matching
 from kestrel.sources.tables import run_sql
 
 
@@ -178,8 +179,18 @@ def unpack_collections_job(spark: SparkSession, root: str) -> DataFrame:
     return unpack_collections(pack_collections_job(spark, root))
 
 
+def read_matching_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing log rows whose delivery file is from 1-15 March 2024 and not hour 23."""
+    logs = _t(spark, root, "tv_logs")
+    return select_matching(logs, "file_name", r"viewlog_202403(0[1-9]|1[0-5])_", r"_23\.txt$").select(
+        "log_id", "file_name")
+
+
 # ---------------------------------------------------------------- reference SQL
 
+READ_MATCHING_FILES_SQL = r"""SELECT log_id, file_name FROM tv_logs
+WHERE regexp_matches(file_name, 'viewlog_202403(0[1-9]|1[0-5])_') AND NOT regexp_matches(file_name, '_23\.txt$')"""
+
 EQUI_JOIN_SQL = """SELECT o_orderkey, o_custkey, l_partkey, l_linenumber, l_quantity
 FROM orders JOIN lineitem ON o_orderkey = l_orderkey"""
 
