@@ -52,19 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
     then registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not checkpoint:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="kestrel-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
