@@ -74,17 +74,22 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
                         F.regexp_extract_all("line", F.lit(_ELEMENT), 0).alias("elements"))
                 .where((F.col("box_id") != "") & (F.col("day") != "")))
 
-    def parse_element(el: Column) -> Column:
-        e, s = _attr(el, "e"), _attr(el, "s")
-        sn, p = _attr(el, "sn"), _attr(el, "p")
-        start, end = _clock_seconds(s), _clock_seconds(e)
-        ok = (el.endswith(">") & (e != "") & (s != "") & (sn != "") & (p != "")
+    def attributes(el: Column) -> Column:
+        return F.struct(el.endswith(">").alias("closed"), _attr(el, "e").alias("e"),
+                        _attr(el, "s").alias("s"), _attr(el, "sn").alias("sn"),
+                        _attr(el, "p").alias("p"))
+
+    def parse_element(a: Column) -> Column:
+        start, end = _clock_seconds(a["s"]), _clock_seconds(a["e"])
+        ok = (a["closed"] & (a["e"] != "") & (a["s"] != "") & (a["sn"] != "") & (a["p"] != "")
               & start.isNotNull() & end.isNotNull())
-        return F.struct(ok.alias("ok"), sn.alias("sn"), p.alias("p"),
+        return F.struct(ok.alias("ok"), a["sn"].alias("sn"), a["p"].alias("p"),
                         start.alias("start_s"), end.alias("end_s"))
 
-    parsed = with_box.select("box_id", "day",
-                             F.transform("elements", parse_element).alias("parsed"))
+    # Two passes over the elements: the regexes run once per element in the
+    # first, the clock arithmetic reads their results in the second.
+    raw = with_box.select("box_id", "day", F.transform("elements", attributes).alias("raw"))
+    parsed = raw.select("box_id", "day", F.transform("raw", parse_element).alias("parsed"))
     first_bad = F.array_position(F.transform("parsed", lambda x: ~x["ok"]), True)
     kept = F.when(first_bad == 0, F.col("parsed")).otherwise(
         F.slice("parsed", 1, first_bad - 1))
