@@ -139,8 +139,9 @@ def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDT
     inside = (F.col("t") > 0) & (F.col("t") < 1) & (F.col("dist") < F.lit(width))
     pairs = pairs.withColumn(
         "piece", F.when(inside, F.floor(F.col("t") * F.col("length") / F.lit(piece))).cast("long"))
-    # Copies of a point give identical pairs; this aggregation keeps one.
-    distinct_pairs = pairs.groupBy("road_id", "seg", "piece", "id").agg(F.max("part").alias("part"))
+    # Copies of a point give identical pairs; this aggregation keeps one. The
+    # day part depends on the point alone, so it is a grouping key too.
+    distinct_pairs = pairs.select("road_id", "seg", "piece", "id", "part").distinct()
     per_piece = distinct_pairs.groupBy("road_id", "seg", "piece").agg(
         *[F.count_if(_scope_cond(s)).alias(f"n_{s}") for s in scopes])
     per_seg = per_piece.groupBy("road_id", "seg").agg(
