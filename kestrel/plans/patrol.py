@@ -28,7 +28,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.spatial import corridor_pairs, radius_join
+from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs
 from kestrel.session import get_session, read_table
 
 WIDTH = 50.0
@@ -252,6 +252,17 @@ def radius_join_job(spark: SparkSession, root: str) -> DataFrame:
     return radius_join(clean_incidents(incidents), clean_points(tracks), RADIUS)
 
 
+def radius_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flat (incident, track point, distance) pairs strictly within 500 m, repeats removed.
+
+    The unnested form of ``radius_join``: no row has to hold all points of one
+    incident, so a crowded incident does not make one oversized row.
+    """
+    _, tracks, incidents = _inputs(spark, root)
+    pairs = radius_pairs(clean_incidents(incidents), clean_points(tracks), RADIUS)
+    return pairs.select(F.col("incident_id"), F.col("id").alias("track_id"), "dist").distinct()
+
+
 def corridor_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Per road with a valid vertex, the track points at most 50 m from its segments."""
     vertices, tracks, _ = _inputs(spark, root)
@@ -458,6 +469,10 @@ SELECT i.incident_id, coalesce(list_sort(list(DISTINCT p.id) FILTER (WHERE p.id
 FROM inc i LEFT JOIN p ON sqrt((i.x - p.x) * (i.x - p.x) + (i.y - p.y) * (i.y - p.y)) < 500
 GROUP BY i.incident_id"""
 
+RADIUS_PAIRS_SQL = _BASE_SQL + """
+SELECT DISTINCT i.incident_id, p.id AS track_id, sqrt((i.x - p.x) * (i.x - p.x) + (i.y - p.y) * (i.y - p.y)) AS dist
+FROM inc i JOIN p ON sqrt((i.x - p.x) * (i.x - p.x) + (i.y - p.y) * (i.y - p.y)) < 500"""
+
 CORRIDOR_JOIN_SQL = _BASE_SQL + """
 SELECT r.road_id, coalesce(list_sort(list(DISTINCT n.id) FILTER (WHERE n.id IS NOT NULL)), []) AS track_ids
 FROM (SELECT DISTINCT road_id FROM v) r LEFT JOIN near n USING (road_id) GROUP BY r.road_id"""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import collections as C
 from kestrel.operators import relational as R
-from kestrel.session import read_table
+from kestrel.session import new_work_dir, read_table
 from kestrel.sources.files import select_matching
+from kestrel.sources import tables as T
 from kestrel.sources.tables import run_sql
 
 
@@ -186,6 +187,31 @@ def read_matching_files_job(spark: SparkSession, root: str) -> DataFrame:
         "log_id", "file_name")
 
 
+def manage_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Table lifecycle on a copy of ``nation``: create, keep, replace, test, list and drop.
+
+    Returns one row per step with the table's row count or existence after it.
+    """
+    name = "nation_" + new_work_dir(spark, "t").rsplit("-", 1)[-1][:12]
+    location = new_work_dir(spark, "warehouse")
+    nation = _t(spark, root, "nation")
+    steps = []
+    T.create_table(spark, name, "n_nationkey int, n_name string, n_regionkey int", location)
+    nation.write.mode("append").insertInto(name)
+    steps.append(("create", spark.table(name).count()))
+    T.create_table(spark, name, "n_nationkey int, n_name string, n_regionkey int", location)
+    steps.append(("create_keep", spark.table(name).count()))
+    T.create_table(spark, name, "n_nationkey int, n_name string, n_regionkey int",
+                   location + "-replaced", replace=True)
+    steps.append(("create_replace", spark.table(name).count()))
+    steps.append(("exists", int(T.table_exists(spark, name))))
+    listed = T.list_tables(spark).where(F.col("name") == name).count()
+    steps.append(("list", listed))
+    T.drop_table(spark, name)
+    steps.append(("exists_after_drop", int(T.table_exists(spark, name))))
+    return spark.createDataFrame(steps, "step string, value long")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 READ_MATCHING_FILES_SQL = r"""SELECT log_id, file_name FROM tv_logs

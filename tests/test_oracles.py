@@ -11,7 +11,7 @@ from tests.helpers import assert_same, data_root, duck
 MODULES = {
     audience: ["parse_viewing_logs", "expand_minutes", "concurrent_viewers", "channel_audience",
                "program_audience", "channel_daily", "program_daily", "channel_ratings", "program_ratings"],
-    patrol: ["clean_tracks", "road_segments", "radius_join", "corridor_join", "segment_point_counts",
+    patrol: ["clean_tracks", "road_segments", "radius_join", "radius_pairs", "corridor_join", "segment_point_counts",
              "segment_density", "road_incident_counts", "track_day_parts", "spatial_blind_roads",
              "incident_blind_roads", "temporal_blind_roads", "classify_roads"],
     profiles: ["merge_profiles", "membership_join", "filter_by_nested_tags", "unnest_profile_fields"],
