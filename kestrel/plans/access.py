@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import keyed
-from kestrel.session import get_session, new_work_dir, read_table
+from kestrel.session import get_session, new_work_dir, read_table, spread
 
 FIELDS = ["ts_ms", "msisdn", "apmac", "acmac", "host", "site_type",
           "up_packets", "down_packets", "up_bytes", "down_bytes", "status"]
@@ -92,7 +92,7 @@ def compact_daily_files(lines: DataFrame, out: str) -> DataFrame:
 # ---------------------------------------------------------------- table jobs
 
 def _lines(spark, root):
-    return read_table(spark, root, "access_logs")
+    return spread(read_table(spark, root, "access_logs"))
 
 
 def import_access_logs_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs
-from kestrel.session import get_session, read_table
+from kestrel.session import get_session, read_table, spread
 
 WIDTH = 50.0
 PIECE = 20.0
@@ -60,8 +60,8 @@ def clean_points(tracks: DataFrame) -> DataFrame:
     aggregations downstream count distinct ids instead of paying a shuffle
     of the whole point table.
     """
-    return (tracks.where(_present(F.col("x")) & _present(F.col("y")))
-            .select("id", "x", "y", "insert_time"))
+    return spread(tracks.where(_present(F.col("x")) & _present(F.col("y")))
+                  .select("id", "x", "y", "insert_time"))
 
 
 def clean_incidents(incidents: DataFrame) -> DataFrame:

@@ -40,7 +40,10 @@ def stream_ingest_files_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative token counts of the document stream, upserted after each batch."""
     work = new_work_dir(spark, "word-count")
-    docs = _stream(spark, root, "documents").select("text")
+    # Documents arrive in a few large files; spreading them round-robin before
+    # tokenizing keeps every core busy ahead of the stateful aggregation.
+    cores = spark.sparkContext.defaultParallelism
+    docs = _stream(spark, root, "documents").select("text").repartition(cores)
     table = os.path.join(work, "counts")
     S.run_upserts(S.word_counts(docs), table, os.path.join(work, "checkpoint"), "word").awaitTermination()
     latest = S.latest_version(spark, table)

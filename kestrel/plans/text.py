@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_tokens, whitespace_tokens
 from kestrel.operators.relational import rank_top_k
-from kestrel.session import get_session, new_work_dir, read_table
+from kestrel.session import get_session, new_work_dir, read_table, spread
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -85,7 +85,7 @@ def materialize_counts(docs: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- table jobs
 
 def _docs(spark, root):
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A table stored as a few large row groups is read by a few tasks; for
+    CPU-heavy row-local work (regex parsing, tokenizing, distance tests)
+    one shuffle of the raw rows then keeps every core busy. Inputs that
+    already arrive in enough splits, the usual case on a cluster, and
+    streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
