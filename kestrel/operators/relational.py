@@ -214,3 +214,22 @@ def rank_top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank
     """
     top = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
     return top.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), *df.columns)
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  name: str = "rn") -> DataFrame:
+    """Position of each row within its group, from 1, without one task per group.
+
+    Rows get global positions in (keys, order) from a range-partitioned sort,
+    which splits a group holding a large share of the rows over many tasks;
+    a row's position in its group is its global position minus that of the
+    group's first row. The per-group first positions are one row per group,
+    combined map-side before they are joined back.
+    """
+    ordered = with_global_position(df, [*[F.col(k).asc() for k in keys], *order], "_g")
+    first = ordered.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+    first = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_g0")
+    same = [ordered[k].eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = ordered.join(first, same)
+    return (joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+            .drop("_g", "_g0", *[f"_k{i}" for i in range(len(keys))]))

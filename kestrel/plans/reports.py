@@ -42,8 +42,8 @@ def number_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Finished orders numbered per customer with the status filter before and after numbering."""
     orders = _t(spark, root, "orders")
     is_f = F.col("o_orderstatus") == "F"
-    before = R.number_rows(orders.where(is_f), ["o_custkey"], _price_order(), "rn_before")
-    after = R.number_rows(orders, ["o_custkey"], _price_order(), "rn_after").where(is_f)
+    before = R.number_within(orders.where(is_f), ["o_custkey"], _price_order(), "rn_before")
+    after = R.number_within(orders, ["o_custkey"], _price_order(), "rn_after").where(is_f)
     return (before.select("o_orderkey", "o_custkey", "rn_before")
             .join(after.select("o_orderkey", "rn_after"), "o_orderkey"))
 
@@ -63,11 +63,14 @@ def total_sort_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secondary_sort_job(spark: SparkSession, root: str) -> DataFrame:
-    """Line items grouped by order and numbered by quantity then line number (null as 0)."""
+    """Line items numbered within their order by quantity then line number (null as 0).
+
+    The numbering comes from one global range-partitioned sort, so an order
+    with a huge number of items is still spread over many tasks.
+    """
     items = _t(spark, root, "lineitem").select("l_orderkey", "l_quantity", "l_linenumber")
     order = [F.coalesce("l_quantity", F.lit(0.0)), F.coalesce("l_linenumber", F.lit(0))]
-    grouped = R.secondary_sort(items, "l_orderkey", order)
-    return R.number_rows(grouped, ["l_orderkey"], order, "pos").select(
+    return R.number_within(items, ["l_orderkey"], order, "pos").select(
         "l_orderkey", "pos", "l_quantity", "l_linenumber")
 
 

@@ -274,3 +274,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert rows(spark.read.parquet(os.path.join(work, "out")), "id") == [(1,), (2,), (3,), (3,)]
     wc = spark.read.parquet(S.latest_version(spark, os.path.join(work, "wc")))
     assert rows(wc) == [("a", 1), ("b", 4), ("c", 2)]
+
+
+def test_number_within_hot_group(spark):
+    rnd = random.Random(9)
+    data = [(0 if i % 3 == 0 else rnd.randint(1, 40), rnd.randint(0, 1000), i) for i in range(3000)]
+    df = spark.createDataFrame(data, "k long, v long, id long").repartition(6)
+    got = {r.id: r.rn for r in relational.number_within(df, ["k"], [F.col("v").desc(), F.col("id")]).collect()}
+    by_key = {}
+    for k, v, i in sorted(data, key=lambda r: (r[0], -r[1], r[2])):
+        by_key.setdefault(k, []).append(i)
+    want = {i: n + 1 for ids in by_key.values() for n, i in enumerate(ids)}
+    assert got == want
