@@ -27,6 +27,20 @@ def format_times(ts: Column, pattern: str) -> Column:
     return F.date_format(ts, pattern)
 
 
+def clock_seconds(clock: Column) -> Column:
+    """``HH:mm`` or ``HH:mm:ss`` as seconds of the day; null for other text."""
+    parts = F.split(clock, ":")
+    secs = F.when(F.size(parts) == 3, parts[2].try_cast("int")).otherwise(F.lit(0))
+    ok = clock.rlike(r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$")
+    return F.when(ok, parts[0].try_cast("int") * 3600 + parts[1].try_cast("int") * 60 + secs)
+
+
+def clock_duration(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` clock texts, plus 86,400 when end comes first."""
+    s, e = clock_seconds(start), clock_seconds(end)
+    return F.when(e < s, e - s + 86_400).otherwise(e - s)
+
+
 def week_parts(d: Column) -> tuple[Column, Column, Column]:
     """(week_year, week, 'yyyy_ww') for the Monday-first week holding ``d``.
 

@@ -69,6 +69,16 @@ def equi_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) ->
     return left.join(right, F.col(left_on) == F.col(right_on), "inner")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
+                max_rows: int = 2_000_000, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a lookup table, broadcasting the lookup only after counting it.
+
+    Above ``max_rows`` rows the lookup is shuffled like any other join side.
+    """
+    from kestrel.session import broadcast_if_small
+    return facts.join(broadcast_if_small(lookup, max_rows), on, how)
+
+
 def undominated_rows(df: DataFrame, key: str, score: str) -> DataFrame:
     """Rows whose score equals the best score of their key; ties all stay.
 

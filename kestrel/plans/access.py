@@ -20,7 +20,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import keyed
+from kestrel.operators import aggregates, keyed
 from kestrel.session import get_session, new_work_dir, read_table, spread
 
 FIELDS = ["ts_ms", "msisdn", "apmac", "acmac", "host", "site_type",
@@ -72,9 +72,7 @@ def _key_time(ms: Column) -> Column:
 
 def pv_uv(lines: DataFrame) -> DataFrame:
     """Per host: page views (kept lines) and unique visitors (distinct msisdn)."""
-    per_visitor = (parse_access_lines(lines).groupBy("host", "msisdn")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    return per_visitor.groupBy("host").agg(F.sum("n").alias("pv"), F.count("msisdn").alias("uv"))
+    return aggregates.pv_uv(parse_access_lines(lines), "host", "msisdn")
 
 
 def compact_daily_files(lines: DataFrame, out: str) -> DataFrame:
