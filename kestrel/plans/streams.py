@@ -61,8 +61,10 @@ def stream_batch_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         S.batch_word_counts(batch, batch_id).write.mode("overwrite").parquet(
             os.path.join(out, f"batch={batch_id}"))
-    (docs.writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
-     .foreachBatch(write).trigger(availableNow=True).start().awaitTermination())
+    query = (docs.writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
+             .foreachBatch(write).trigger(processingTime="5 seconds").start())
+    query.processAllAvailable()
+    query.stop()
     return spark.read.parquet(out).select("batch_id", "word", "count")
 
 
@@ -104,8 +106,10 @@ def stream_periodic_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot of rows and value total per event type, replaced on every trigger."""
     work = new_work_dir(spark, "report")
     out = os.path.join(work, "snapshot")
-    S.run_snapshot(S.type_report(_stream(spark, root, "events")), out,
-                   os.path.join(work, "checkpoint")).awaitTermination()
+    query = S.run_snapshot(S.type_report(_stream(spark, root, "events")), out,
+                           os.path.join(work, "checkpoint"), every="5 seconds")
+    query.processAllAvailable()
+    query.stop()
     return spark.read.parquet(out)
 
 

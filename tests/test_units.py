@@ -297,3 +297,20 @@ def test_clock_duration_and_lookup_join(spark):
     lookup = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
     assert rows(relational.lookup_join(facts, lookup, "k"), "k", "name") == [(1, "one"), (2, "two")]
     assert rows(relational.lookup_join(facts, lookup, "k", max_rows=1), "k", "name") == [(1, "one"), (2, "two")]
+
+
+def test_batch_word_counts_add_up_to_word_count(spark):
+    from kestrel.plans import streams
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    per_batch = streams.stream_batch_word_count_job(spark, root)
+    total = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
+    assert rows(total) == rows(text.word_count_job(spark, root))
+
+
+def test_manage_tables_steps(spark):
+    from kestrel.plans import reports
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = dict(rows(reports.manage_tables_job(spark, root)))
+    n = spark.read.parquet(os.path.join(root, "nation.parquet")).count()
+    assert got == {"create": n, "create_keep": n, "create_replace": 0, "exists": 1, "list": 1,
+                   "exists_after_drop": 0}
