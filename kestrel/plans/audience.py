@@ -12,7 +12,9 @@ clock minute) -> per-minute distinct counts (``concurrent_viewers``,
 
 Scale notes. Parsing is row-local (array functions over the regex matches
 of one line, no shuffle). Repeated deliveries of the same line are removed
-with one shuffle on the line text. The minute expansion is repartitioned
+with one shuffle on the line text where the result counts views (views,
+minutes, daily seconds); the per-minute distinct counts skip that shuffle,
+since a repeated line only repeats boxes already counted. The minute expansion is repartitioned
 once on ``(day, minute)``: every later aggregate groups by a superset of those
 keys and the ratings join is on exactly them, so the whole ratings plan runs
 on that single exchange. A hot box spreads over all of its minutes, and a
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import decode_xml_entities, normalize_title
-from kestrel.session import get_session, read_table
+from kestrel.session import get_session, read_table, spread
 
 PANEL_SIZE = 25_000
 REACH_SECONDS = 60
@@ -58,17 +60,22 @@ def valid_log_lines(lines: DataFrame, line_col: str = "line") -> Column:
     return (_attr(wic, "stbnum") != "") & (_attr(wic, "date") != "")
 
 
-def parse_viewing_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool = True) -> DataFrame:
     """One row per viewing span of each distinct log line.
 
     Lines without a box or a date give nothing. Elements are read in order;
     the first one that is incomplete, lacks ``e``, ``s``, ``p`` or ``sn`` or has a
     clock that is not three integers ends the line, and earlier views stay.
     Identical views from different lines are all kept.
+
+    ``distinct=False`` skips removing repeated deliveries of a line, which
+    saves a shuffle of the raw text. Only callers whose results are distinct
+    counts of boxes (viewers, reach, share) may use it: a repeated line
+    repeats views of boxes already counted.
     """
-    distinct_lines = lines.select(F.col(line_col).alias("line")).dropDuplicates(["line"])
+    source = lines.select(F.col(line_col).alias("line"))
     wic = F.regexp_extract("line", _WIC, 0)
-    with_box = (distinct_lines
+    with_box = ((source.dropDuplicates(["line"]) if distinct else source)
                 .select(_attr(wic, "stbnum").alias("box_id"),
                         _attr(wic, "date").alias("day"),
                         F.regexp_extract_all("line", F.lit(_ELEMENT), 0).alias("elements"))
@@ -196,8 +203,9 @@ def ratings(views: DataFrame, key: str = "channel", universe: int = PANEL_SIZE,
 
 # ---------------------------------------------------------------- table jobs
 
-def _views(spark: SparkSession, root: str) -> DataFrame:
-    return parse_viewing_logs(read_table(spark, root, "tv_logs").select("line"))
+def _views(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    lines = read_table(spark, root, "tv_logs").select("line")
+    return parse_viewing_logs(lines if distinct else spread(lines), distinct=distinct)
 
 
 def parse_viewing_logs_job(spark: SparkSession, root: str) -> DataFrame:
@@ -212,17 +220,17 @@ def expand_minutes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def concurrent_viewers_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct boxes per day and minute over ``tv_logs``."""
-    return concurrent_viewers(_views(spark, root))
+    return concurrent_viewers(_views(spark, root, distinct=False))
 
 
 def channel_audience_job(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, day and minute: viewers and reached boxes."""
-    return audience(_views(spark, root), "channel")
+    return audience(_views(spark, root, distinct=False), "channel")
 
 
 def program_audience_job(spark: SparkSession, root: str) -> DataFrame:
     """Per programme title, day and minute: viewers and reached boxes."""
-    return audience(_views(spark, root), "program")
+    return audience(_views(spark, root, distinct=False), "program")
 
 
 def channel_daily_job(spark: SparkSession, root: str) -> DataFrame:
@@ -237,12 +245,12 @@ def program_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     """Channel ratings per minute from the raw ``tv_logs`` lines."""
-    return ratings(_views(spark, root), "channel")
+    return ratings(_views(spark, root, distinct=False), "channel")
 
 
 def program_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     """Programme ratings per minute from the raw ``tv_logs`` lines."""
-    return ratings(_views(spark, root), "program")
+    return ratings(_views(spark, root, distinct=False), "program")
 
 
 # ---------------------------------------------------------------- entry point
@@ -275,10 +283,10 @@ def main(argv: list[str] | None = None) -> None:
     lines = read_log_lines(spark, args.input, args.format)
     if args.quarantine:
         lines.where(~valid_log_lines(lines)).write.mode("overwrite").parquet(args.quarantine)
-    views = parse_viewing_logs(lines)
     if args.job == "views":
-        out = views
+        out = parse_viewing_logs(lines)
     else:
+        views = parse_viewing_logs(spread(lines), distinct=False)
         out = ratings(views, "channel" if args.job == "channel-ratings" else "program", args.panel)
     out.write.mode("overwrite").parquet(args.output)
 
