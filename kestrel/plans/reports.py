@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import collections as C
+from kestrel.functions import packing as C
 from kestrel.operators import relational as R
 from kestrel.session import new_work_dir, read_table
 from kestrel.sources.files import select_matching

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import (access, audience, calendar, patrol, profiles, reports, streams, sync, tags,
+from kestrel.plans import (access, audience, datetimes, patrol, profiles, reports, streams, sync, tags,
                            tasks, text)
 from tests.helpers import assert_same, data_root, duck
 
@@ -25,7 +25,7 @@ MODULES = {
               "running_total", "distinct_rows", "assign_bands", "daily_sales", "format_rows", "run_sql",
               "row_count", "filter_time_range", "filter_compound", "pack_collections",
               "unpack_collections", "read_matching_files"],
-    calendar: ["parse_times", "format_times", "week_keys", "day_bounds", "shift_times", "time_gaps",
+    datetimes: ["parse_times", "format_times", "week_keys", "day_bounds", "shift_times", "time_gaps",
                "period_flags", "next_periods"],
     text: ["word_count", "materialize_counts", "tokenize", "top_lines", "top_words", "anagram_groups"],
     streams: ["stream_ingest_files", "stream_word_count", "stream_running_sum", "stream_latest_by_key",
@@ -49,7 +49,7 @@ def test_job_matches_reference_sql(spark, con, mod, name):
 
 
 ODD = [(patrol, "classify_roads"), (patrol, "radius_join"), (reports, "running_total"),
-       (reports, "pack_collections"), (reports, "total_sort"), (calendar, "time_gaps"),
+       (reports, "pack_collections"), (reports, "total_sort"), (datetimes, "time_gaps"),
        (audience, "channel_ratings"), (profiles, "merge_profiles"), (sync, "apply_changes")]
 
 

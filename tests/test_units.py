@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kestrel.functions import collections as C
+from kestrel.functions import packing as C
 from kestrel.functions.dates import week_parts
 from kestrel.operators import aggregates as A
 from kestrel.operators import keyed, relational
