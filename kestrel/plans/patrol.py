@@ -325,6 +325,11 @@ def temporal_blind_roads_job(spark: SparkSession, root: str) -> DataFrame:
     return report.where(_temporal(report)).select("road_id")
 
 
+def road_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per road with a segment: the counts and flags behind each blind-spot label."""
+    return road_report(*_inputs(spark, root))
+
+
 def classify_roads_job(spark: SparkSession, root: str) -> DataFrame:
     """Every road with its blind-spot labels."""
     return classify_roads(*_inputs(spark, root))
@@ -500,6 +505,13 @@ temporal AS (SELECT road_id FROM road_am JOIN ic_am USING (road_id) JOIN road_pm
              WHERE NOT road_am.blind AND ic_am.incidents = 0 AND p.blind AND q.incidents >= 1)
 """
 
+ROAD_REPORT_SQL = _TEMPORAL + """
+SELECT a.road_id, a.segments, a.blind_segments AS blind_segments_all, a.blind AS blind_all,
+       am.blind AS blind_morning, pm.blind AS blind_afternoon,
+       i.incidents AS incidents_all, im.incidents AS incidents_morning, ip.incidents AS incidents_afternoon
+FROM road_all a JOIN road_am am USING (road_id) JOIN road_pm pm USING (road_id)
+JOIN ic_all i USING (road_id) JOIN ic_am im USING (road_id) JOIN ic_pm ip USING (road_id)"""
+
 TEMPORAL_BLIND_ROADS_SQL = _TEMPORAL + "SELECT road_id FROM temporal"
 
 CLASSIFY_ROADS_SQL = _TEMPORAL + """

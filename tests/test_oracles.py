@@ -13,7 +13,7 @@ MODULES = {
                "program_audience", "channel_daily", "program_daily", "channel_ratings", "program_ratings"],
     patrol: ["clean_tracks", "road_segments", "radius_join", "radius_pairs", "corridor_join", "segment_point_counts",
              "segment_density", "road_incident_counts", "track_day_parts", "spatial_blind_roads",
-             "incident_blind_roads", "temporal_blind_roads", "classify_roads"],
+             "incident_blind_roads", "temporal_blind_roads", "classify_roads", "road_report"],
     profiles: ["merge_profiles", "membership_join", "filter_by_nested_tags", "unnest_profile_fields"],
     tags: ["decayed_tag_scores", "user_tag_documents"],
     sync: ["pending_changes", "apply_changes", "sync_table", "import_tables", "snapshot_diff",
