@@ -18,8 +18,14 @@ SHIFT_UNITS = {"s": "SECOND", "min": "MINUTE", "h": "HOUR", "d": "DAY", "mon": "
 
 
 def parse_times(text: Column, patterns: Sequence[str]) -> Column:
-    """First pattern that parses the whole text strictly; null when none does."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)).cast("timestamp_ntz") for p in patterns])
+    """First pattern that parses the whole text strictly; null when none does.
+
+    ``try_to_timestamp`` decides whether a pattern fits (it never fails on
+    bad text); only fitting text is then read as a zone-free wall-clock time,
+    so the result does not depend on the session time zone.
+    """
+    return F.coalesce(*[F.when(F.try_to_timestamp(text, F.lit(p)).isNotNull(),
+                               F.to_timestamp_ntz(text, F.lit(p))) for p in patterns])
 
 
 def format_times(ts: Column, pattern: str) -> Column:
