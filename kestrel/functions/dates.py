@@ -28,9 +28,40 @@ def parse_times(text: Column, patterns: Sequence[str]) -> Column:
                                F.to_timestamp_ntz(text, F.lit(p))) for p in patterns])
 
 
+# Pattern letters rendered from the timestamp's own fields, and their widths.
+_FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2, "SSS": 3}
+
+
+def _field(ts: Column, token: str) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    value = {
+        "yyyy": F.year(ts), "MM": F.month(ts), "dd": F.dayofmonth(ts), "HH": F.hour(ts),
+        "mm": F.minute(ts), "ss": F.floor(seconds),
+        "SSS": F.floor((seconds - F.floor(seconds)) * 1000),
+    }[token]
+    return F.lpad(value.cast("string"), _FIELDS[token], "0")
+
+
 def format_times(ts: Column, pattern: str) -> Column:
-    """Render with a date-time pattern; fractions are truncated, not rounded."""
-    return F.date_format(ts, pattern)
+    """Render a zone-free timestamp with a pattern of yyyy, MM, dd, HH, mm, ss, SSS.
+
+    The fields are read from the wall-clock value itself, so a time that a
+    daylight-saving change skips in the session's zone is still rendered as
+    stored; fractions are truncated. Other letters fall back to
+    ``date_format``.
+    """
+    parts, i = [], 0
+    while i < len(pattern):
+        token = next((t for t in _FIELDS if pattern.startswith(t, i)), None)
+        if token:
+            parts.append(_field(ts, token))
+            i += len(token)
+        elif pattern[i].isalpha():
+            return F.date_format(ts, pattern)
+        else:
+            parts.append(F.lit(pattern[i]))
+            i += 1
+    return F.when(ts.isNotNull(), F.concat(*parts))
 
 
 def clock_seconds(clock: Column) -> Column:

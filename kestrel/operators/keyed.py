@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import format_times
 from kestrel.operators.relational import rank_top_k
 
 
@@ -155,4 +156,4 @@ def with_row_key(df: DataFrame, id_col: str, ts_col: str | None = None, reverse:
     if reverse:
         return df.withColumn(name, F.reverse(ident))
     return df.withColumn(name, F.concat(ident, F.lit("_"),
-                                        F.date_format(F.col(ts_col), "yyyyMMddHHmmss")))
+                                        format_times(F.col(ts_col), "yyyyMMddHHmmss")))

@@ -20,6 +20,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import format_times
 from kestrel.operators import aggregates, keyed
 from kestrel.session import get_session, new_work_dir, read_table, spread
 from kestrel.sources.files import name_partition_files
@@ -68,7 +69,7 @@ def import_access_logs(lines: DataFrame) -> DataFrame:
 
 def _key_time(ms: Column) -> Column:
     """Epoch millis as UTC ``yyyyMMddHHmmss``, whatever the session time zone."""
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH)), "yyyyMMddHHmmss")
+    return format_times(F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH)), "yyyyMMddHHmmss")
 
 
 def pv_uv(lines: DataFrame) -> DataFrame:
