@@ -28,8 +28,8 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs
-from kestrel.session import get_session, read_table, spread
+from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs, segment_cells
+from kestrel.session import broadcast_if_small, get_session, read_table, spread
 
 WIDTH = 50.0
 PIECE = 20.0
@@ -114,10 +114,10 @@ def track_day_parts(tracks: DataFrame) -> DataFrame:
 
 
 def segment_point_pairs(segments: DataFrame, tracks: DataFrame, width: float = WIDTH,
-                        cell: float = CELL) -> DataFrame:
-    """Distinct (segment, point) pairs within ``width``, with projection and day part."""
+                        cell: float = CELL, cells: DataFrame | None = None) -> DataFrame:
+    """(segment, point) pairs within ``width``, with projection and day part."""
     pts = clean_points(tracks).withColumn("part", day_part(F.hour("insert_time")))
-    return corridor_pairs(segments, pts, width, cell, point_cols=["id", "part"])
+    return corridor_pairs(segments, pts, width, cell, point_cols=["id", "part"], cells=cells)
 
 
 def _scope_cond(scope: str) -> Column:
@@ -126,7 +126,7 @@ def _scope_cond(scope: str) -> Column:
 
 def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDTH,
                      piece: float = PIECE, scopes: tuple[str, ...] = ("all",),
-                     cell: float = CELL) -> DataFrame:
+                     cell: float = CELL, cells: DataFrame | None = None) -> DataFrame:
     """Per segment and scope ('all', 'morning', 'afternoon'): points, covered, density.
 
     ``points_<scope>`` counts distinct points at most ``width`` away;
@@ -135,7 +135,7 @@ def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDT
     ``width`` away; ``density_<scope>`` = covered / (length / piece + 1).
     Segments without any point get zeros.
     """
-    pairs = segment_point_pairs(segments, tracks, width, cell)
+    pairs = segment_point_pairs(segments, tracks, width, cell, cells)
     inside = (F.col("t") > 0) & (F.col("t") < 1) & (F.col("dist") < F.lit(width))
     pairs = pairs.withColumn(
         "piece", F.when(inside, F.floor(F.col("t") * F.col("length") / F.lit(piece))).cast("long"))
@@ -159,11 +159,12 @@ def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDT
 
 
 def segment_incident_counts(segments: DataFrame, incidents: DataFrame, width: float = WIDTH,
-                            scopes: tuple[str, ...] = ("all",), cell: float = CELL) -> DataFrame:
+                            scopes: tuple[str, ...] = ("all",), cell: float = CELL,
+                            cells: DataFrame | None = None) -> DataFrame:
     """Per segment and scope: distinct incidents at most ``width`` away (0 when none)."""
     inc = (clean_incidents(incidents).withColumnRenamed("incident_id", "id")
            .withColumn("part", day_part(F.hour("dispatch_time"))))
-    pairs = corridor_pairs(segments, inc, width, cell, point_cols=["id", "part"])
+    pairs = corridor_pairs(segments, inc, width, cell, point_cols=["id", "part"], cells=cells)
     # Incident ids are unique and each lies in one grid cell, so every
     # (segment, incident) pair occurs once and a plain count is distinct.
     per_seg = pairs.groupBy("road_id", "seg").agg(
@@ -201,8 +202,10 @@ SCOPES = ("all", "morning", "afternoon")
 def road_report(vertices: DataFrame, tracks: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per road with a segment: blindness and incident counts for the day and both parts."""
     segs = road_segments(vertices)
-    blind = road_blindness(segment_coverage(segs, tracks, scopes=SCOPES), SCOPES)
-    inc = road_incidents(segment_incident_counts(segs, incidents, scopes=SCOPES), SCOPES)
+    # One size check and one broadcast of the segment cells serve both joins.
+    cells = broadcast_if_small(segment_cells(segs, WIDTH, CELL))
+    blind = road_blindness(segment_coverage(segs, tracks, scopes=SCOPES, cells=cells), SCOPES)
+    inc = road_incidents(segment_incident_counts(segs, incidents, scopes=SCOPES, cells=cells), SCOPES)
     report = blind.join(inc, "road_id", "left")
     return report.select(
         "road_id", "segments", "blind_segments_all", "blind_all",
