@@ -98,6 +98,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
         return df
-    return df.repartition(cores)
+    # At most eight tasks per split read: enough to use idle cores without
+    # cutting a small table into thousands of tiny tasks on a large cluster.
+    return df.repartition(min(cores, 8 * max(splits, 1)))
