@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import format_times
 from kestrel.operators import aggregates, keyed
 from kestrel.session import get_session, new_work_dir, read_table, spread
-from kestrel.sources.files import name_partition_files
+from kestrel.sources.files import compact_by_day
 
 FIELDS = ["ts_ms", "msisdn", "apmac", "acmac", "host", "site_type",
           "up_packets", "down_packets", "up_bytes", "down_bytes", "status"]
@@ -78,18 +78,8 @@ def pv_uv(lines: DataFrame) -> DataFrame:
 
 
 def compact_daily_files(lines: DataFrame, out: str) -> DataFrame:
-    """Merge each day's lines (day from ``access_yyyyMMdd``) into one file ``out/yyyyMMdd``.
-
-    Lines are written whole, one per output line; their order is not kept.
-    All lines of a day go to one task, which writes that day's single file.
-    Returns the written lines read back with their day.
-    """
-    spark = lines.sparkSession
-    with_day = lines.select(F.regexp_extract("file_name", r"access_(\d{8})", 1).alias("day"), "line")
-    with_day.repartition("day").write.mode("overwrite").partitionBy("day").text(out)
-    name_partition_files(spark, out, "day", "{}")
-    return (spark.read.option("pathGlobFilter", "[0-9]*").text(out)
-            .select(F.col("_metadata.file_name").alias("day"), F.col("value").alias("line")))
+    """Merge each day's lines (day from ``access_yyyyMMdd``) into one file ``out/yyyyMMdd``."""
+    return compact_by_day(lines, F.regexp_extract("file_name", r"access_(\d{8})", 1), out)
 
 
 # ---------------------------------------------------------------- table jobs

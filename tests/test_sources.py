@@ -74,3 +74,18 @@ def test_run_sql_binds_parameters(spark):
     v = spark.createDataFrame([(1, "x'; DROP"), (2, "y")], "k int, s string")
     got = tables.run_sql(spark, "SELECT k FROM t WHERE s = :s", {"s": "x'; DROP"}, {"t": v}).collect()
     assert [r.k for r in got] == [1]
+
+
+def test_compact_files_one_file_per_dated_folder(spark):
+    root = tempfile.mkdtemp(prefix="dated-")
+    for day, names in {"2024-03-01": ["a.txt", "b.txt"], "2024-03-02": ["c.txt"]}.items():
+        os.makedirs(os.path.join(root, day))
+        for n in names:
+            _write(os.path.join(root, day), n, f"{n}-1\n{n}-2")
+    os.makedirs(os.path.join(root, "2024-03-02", "svn"))
+    _write(os.path.join(root, "2024-03-02", "svn"), "x.txt", "skip\n")
+    out = os.path.join(tempfile.mkdtemp(prefix="compacted-"), "out")
+    got = sorted(tuple(r) for r in files.compact_files(spark, root, out).collect())
+    assert got == [("20240301", "a.txt-1"), ("20240301", "a.txt-2"), ("20240301", "b.txt-1"),
+                   ("20240301", "b.txt-2"), ("20240302", "c.txt-1"), ("20240302", "c.txt-2")]
+    assert sorted(n for n in os.listdir(out) if n.isdigit()) == ["20240301", "20240302"]
