@@ -35,6 +35,23 @@ def scan_user_day(tasks: DataFrame, state: str = "1") -> DataFrame:
             .select("user", "day", KEY, "systaskid", "taskname"))
 
 
+def user_day_tasks(tasks: DataFrame, user: str, day: str, state: str = "1") -> DataFrame:
+    """One user's tasks with ``state`` on one day (``yyyyMMdd``).
+
+    The month filter prunes a table written with ``partitionBy('month')`` to
+    one folder, and the key prefix ``user_day`` is a range Parquet can skip
+    row groups with.
+    """
+    return tasks.where((F.col("month") == day[:6]) & F.col(KEY).startswith(f"{user}_{day}")
+                       & (F.col("state") == state))
+
+
+def write_by_month(tasks: DataFrame, path: str) -> None:
+    """Store the task table split by month and sorted by key within each month."""
+    (tasks.repartitionByRange("month", KEY).sortWithinPartitions("month", KEY)
+     .write.mode("overwrite").partitionBy("month").parquet(path))
+
+
 def split_time_keys(tasks: DataFrame) -> DataFrame:
     """Month, day, hour and minute texts of the key time; '' when missing."""
     has = F.instr(F.col(KEY), "_") > 0

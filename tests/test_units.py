@@ -314,3 +314,19 @@ def test_manage_tables_steps(spark):
     n = spark.read.parquet(os.path.join(root, "nation.parquet")).count()
     assert got == {"create": n, "create_keep": n, "create_replace": 0, "exists": 1, "list": 1,
                    "exists_after_drop": 0}
+
+
+def test_user_day_tasks_reads_one_month(spark):
+    from kestrel.plans import tasks
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = spark.read.parquet(os.path.join(root, "user_tasks.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="tasks-"), "by_month")
+    tasks.write_by_month(table, path)
+    stored = spark.read.parquet(path)
+    some = table.where(F.col("state") == "1").orderBy("row_key").first()
+    user, day = some.row_key.rsplit("_", 1)[0], some.row_key.rsplit("_", 1)[1][:8]
+    got = tasks.user_day_tasks(stored, user, day)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    want = tasks.scan_user_day(table).where((F.col("user") == user) & (F.col("day") == day))
+    assert sorted(r.row_key for r in got.collect()) == sorted(r.row_key for r in want.collect())
