@@ -330,3 +330,23 @@ def test_user_day_tasks_reads_one_month(spark):
     assert "PartitionFilters: [isnotnull(month" in plan
     want = tasks.scan_user_day(table).where((F.col("user") == user) & (F.col("day") == day))
     assert sorted(r.row_key for r in got.collect()) == sorted(r.row_key for r in want.collect())
+
+
+def test_per_batch_counts_follow_file_boundaries(spark):
+    src = tempfile.mkdtemp(prefix="batches-src-")
+    work = tempfile.mkdtemp(prefix="batches-work-")
+    schema = "text string"
+    for i, txt in enumerate(["a a b", "b c", "a"]):
+        spark.createDataFrame([(txt,)], schema).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+    # Each file lands in its own folder; read them all as one stream.
+    stream = S.stream_files(spark, os.path.join(src, "*"), schema, max_files_per_trigger=1)
+    out = os.path.join(work, "out")
+
+    def write(batch, batch_id):
+        S.batch_word_counts(batch, batch_id).write.mode("overwrite").parquet(os.path.join(out, f"b={batch_id}"))
+    (stream.writeStream.option("checkpointLocation", os.path.join(work, "ck")).foreachBatch(write)
+     .trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out)
+    per_batch = sorted(tuple(sorted((r["word"], r["count"]) for r in got.where(F.col("batch_id") == b).collect()))
+                       for b in range(3))
+    assert per_batch == sorted([(("a", 1),), (("a", 2), ("b", 1)), (("b", 1), ("c", 1))])
