@@ -350,3 +350,28 @@ def test_per_batch_counts_follow_file_boundaries(spark):
     per_batch = sorted(tuple(sorted((r["word"], r["count"]) for r in got.where(F.col("batch_id") == b).collect()))
                        for b in range(3))
     assert per_batch == sorted([(("a", 1),), (("a", 2), ("b", 1)), (("b", 1), ("c", 1))])
+
+
+def test_hot_group_spans_several_sort_partitions(spark):
+    data = [(0 if i % 3 == 0 else i % 50 + 1, i) for i in range(6000)]
+    df = spark.createDataFrame(data, "k long, v long").repartition(8)
+    # Small test data would otherwise be merged back into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = (df.orderBy("k", "v").withColumn("p", F.spark_partition_id())
+                 .where(F.col("k") == 0).select("p").distinct().count())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+
+
+def test_radius_join_with_a_crowded_cell(spark):
+    rnd = random.Random(21)
+    pts = [(i, 1000.0 + rnd.random() * 400, 1000.0 + rnd.random() * 400) for i in range(1500)]
+    pts += [(1500 + i, rnd.uniform(0, 5000), rnd.uniform(0, 5000)) for i in range(1500)]
+    incs = [(j, rnd.uniform(500, 2000), rnd.uniform(500, 2000)) for j in range(30)]
+    got = {r.incident_id: r.track_ids for r in radius_join(
+        spark.createDataFrame(incs, "incident_id long, x double, y double"),
+        spark.createDataFrame(pts, "id long, x double, y double"), 500.0).collect()}
+    for j, x, y in incs:
+        assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
