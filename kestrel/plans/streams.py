@@ -38,18 +38,16 @@ def stream_ingest_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative token counts of the document stream, upserted after each batch."""
+    """Cumulative token counts of the document stream, updated after each batch."""
     work = new_work_dir(spark, "word-count")
     # Documents arrive in a few large files; spreading them round-robin before
     # tokenizing keeps every core busy ahead of the stateful aggregation.
     cores = spark.sparkContext.defaultParallelism
     docs = _stream(spark, root, "documents").select("text").repartition(cores)
     table = os.path.join(work, "counts")
-    S.run_upserts(S.word_counts(docs), table, os.path.join(work, "checkpoint"), "word").awaitTermination()
-    latest = S.latest_version(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "word string, count long")
-    return spark.read.parquet(latest)
+    S.run_upserts(S.word_counts(docs), table, os.path.join(work, "checkpoint")).awaitTermination()
+    latest = S.latest_rows(spark, table, "word")
+    return latest if latest is not None else spark.createDataFrame([], "word string, count long")
 
 
 def stream_batch_word_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +81,8 @@ def stream_latest_by_key_job(spark: SparkSession, root: str) -> DataFrame:
     table = os.path.join(work, "latest")
     events = _stream(spark, root, "events")
     latest = S.latest_by_key(events, "user_id", ["ts", "event_id", "value"], ["event_type"])
-    S.run_upserts(latest, table, os.path.join(work, "checkpoint"), "user_id").awaitTermination()
-    return spark.read.parquet(S.latest_version(spark, table)).select(
+    S.run_upserts(latest, table, os.path.join(work, "checkpoint")).awaitTermination()
+    return S.latest_rows(spark, table, "user_id").select(
         "user_id", "ts", "event_type", "value").orderBy("user_id")
 
 

@@ -7,14 +7,15 @@ folder and writes to sinks that tolerate a replayed micro-batch:
 * ``foreachBatch`` sinks write each batch to a folder named by its batch id
   with overwrite, so a batch that runs again after a failure replaces its
   own output instead of adding to it;
-* aggregate snapshots are rewritten per batch (complete mode) or upserted
-  into a versioned table (update mode).
+* aggregate snapshots are rewritten per batch (complete mode), or each
+  batch's changed rows are kept per batch id and the newest row per key is
+  read back (update mode).
 
 Progress is committed by Spark only after the batch function returns, so a
 row is reported either in its sink or, after a restart, processed again.
-Streaming state grows with the number of keys; for many keys set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
-before the first run of a checkpoint.
+Streaming state grows with the number of keys; sessions built with
+``kestrel.session.get_session`` keep it in the RocksDB state store, off the
+JVM heap. The provider of a checkpoint is fixed by its first run.
 """
 
 from __future__ import annotations
@@ -62,42 +63,31 @@ def run_snapshot(stream: DataFrame, out: str, checkpoint: str, every: str | None
     return _trigger(w, every).start()
 
 
-def run_upserts(stream: DataFrame, table: str, checkpoint: str, key: str,
+def run_upserts(stream: DataFrame, table: str, checkpoint: str,
                 every: str | None = None) -> StreamingQuery:
-    """Upsert each batch of updated aggregate rows into a versioned table (update mode).
+    """Keep the updated aggregate rows of every batch (update mode) in ``table``.
 
-    Batch ``n`` writes version ``n`` from the newest version before it, so a
-    replayed batch rewrites the same version.
+    Batch ``n`` writes only the rows it changed, to ``table/batch=n`` with
+    overwrite, so writes grow with the changes rather than the state and a
+    replayed batch rewrites its own folder. ``latest_rows`` reads the
+    current value of every key.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_version(spark, table, before=batch_id)
-        merged = batch
-        if prev is not None:
-            old = spark.read.parquet(prev)
-            merged = old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id:012d}"))
+        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
     w = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, every).start()
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest completed version of a versioned table (optionally below ``before``)."""
+def latest_rows(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+    """The newest row of every key in a table written by ``run_upserts``; None if empty."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        n = int(name[2:])
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if done and (before is None or n < before) and (best is None or n > best[0]):
-            best = (n, st.getPath().toString())
-    return None if best is None else best[1]
+    rows = spark.read.parquet(table)
+    cols = [c for c in rows.columns if c not in (key, "batch")]
+    newest = F.max_by(F.struct(*cols), F.col("batch"))
+    return rows.groupBy(key).agg(newest.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def run_per_batch(stream: DataFrame, sinks: dict[str, str], checkpoint: str, split,

@@ -265,14 +265,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
         stream = S.stream_files(spark, src, schema)
         S.run_append(stream, os.path.join(work, "out"), os.path.join(work, "ck")).awaitTermination()
         counts = S.word_counts(S.stream_files(spark, src, schema))
-        S.run_upserts(counts, os.path.join(work, "wc"), os.path.join(work, "ck2"), "word").awaitTermination()
+        S.run_upserts(counts, os.path.join(work, "wc"), os.path.join(work, "ck2")).awaitTermination()
 
     run()
     run()
     spark.createDataFrame([(3, "b c"), (3, "b c")], schema).write.mode("append").parquet(src)
     run()
     assert rows(spark.read.parquet(os.path.join(work, "out")), "id") == [(1,), (2,), (3,), (3,)]
-    wc = spark.read.parquet(S.latest_version(spark, os.path.join(work, "wc")))
+    wc = S.latest_rows(spark, os.path.join(work, "wc"), "word")
     assert rows(wc) == [("a", 1), ("b", 4), ("c", 2)]
 
 
