@@ -375,3 +375,16 @@ def test_radius_join_with_a_crowded_cell(spark):
         spark.createDataFrame(pts, "id long, x double, y double"), 500.0).collect()}
     for j, x, y in incs:
         assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
+
+
+def test_ratings_plan_shuffles_minutes_once_and_never_the_text(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = audience.channel_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line" not in plan
+    assert plan.count("hashpartitioning(day") == 1
+
+
+def test_corridor_join_broadcasts_the_checked_road_cells(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = patrol.corridor_join_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
