@@ -33,7 +33,8 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = 0
 
 
 def add_text_columns(df: DataFrame, text: str, schema: str,
-                     compute: Callable[[pa.Array], list], drop_text: bool = False) -> DataFrame:
+                     compute: Callable[[pa.Array], list], drop_text: bool = False,
+                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add the columns of ``schema``, computed from blocks of a text column.
 
     ``compute`` takes a block of non-null texts (null becomes empty) and
@@ -45,7 +46,7 @@ def add_text_columns(df: DataFrame, text: str, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch):
+            for part in blocks(batch, block_bytes):
                 values = compute(pc.fill_null(part.column(len(kept)), ""))
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:len(kept)] + [v if isinstance(v, pa.Array) else pa.array(v) for v in values],
@@ -54,7 +55,7 @@ def add_text_columns(df: DataFrame, text: str, schema: str,
     return inputs.mapInArrow(run, StructType([StructField(f.name, f.dataType) for f in kept] + added.fields))
 
 
-def blocks(batch: pa.RecordBatch, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch whose last column is text into row ranges of bounded text size."""
     if not batch.num_rows:
         return
