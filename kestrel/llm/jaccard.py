@@ -32,6 +32,8 @@ BAND_ROWS = 6
 #: Shingles and documents in a block of a family, about.
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 1_000
+#: Family members that are broadcast to the texts at most; beyond that the texts are shuffled.
+MAX_BROADCAST = 1_000_000
 #: Documents in a group of the token-group matrix.
 GROUP = 32
 #: Shingle columns multiplied at once.
@@ -180,7 +182,9 @@ def _family_links(documents: DataFrame, members: DataFrame, size: int, percent:
         hashes, offsets = shingle_sets(texts, size)
         return [pa.array([hashes[s:e].tobytes() for s, e in zip(offsets[:-1], offsets[1:])], pa.binary())]
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(placed, "rep")
+    few = members.count() <= MAX_BROADCAST
+    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(
+        F.broadcast(placed) if few else placed, "rep")
     packed = add_text_columns(texts, "text", "tokens binary", pack, drop_text=True)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = packed.select("*", other).select(
