@@ -37,22 +37,29 @@ def add_text_columns(df: DataFrame, text: str, schema: str,
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add the columns of ``schema``, computed from blocks of a text column.
 
-    ``compute`` takes a block of non-null texts (null becomes empty) and
-    returns one array per column. A new column replaces one of the same name.
+    ``compute`` takes a block of texts, with null as empty, and returns one
+    array per column. A new column replaces one of the same name; one that
+    replaces the text itself stays null where the text is null.
     """
     added = _parse_datatype_string(schema)
-    kept = [f for f in df.schema if f.name not in added.names and not (drop_text and f.name == text)]
-    inputs = df.select(*(F.col(f"`{f.name}`") for f in kept), F.col(f"`{text}`").alias("__text"))
+    others = [f for f in df.schema if f.name not in added.names and f.name != text]
+    same = [] if drop_text or text in added.names else [df.schema[text]]
+    kept = others + same
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, block_bytes):
-                values = compute(pc.fill_null(part.column(len(kept)), ""))
-                yield pa.RecordBatch.from_arrays(
-                    part.columns[:len(kept)] + [v if isinstance(v, pa.Array) else pa.array(v) for v in values],
-                    [f.name for f in kept] + added.names)
-
-    return inputs.mapInArrow(run, StructType([StructField(f.name, f.dataType) for f in kept] + added.fields))
+                original = part.column(len(others))
+                values = [v if isinstance(v, pa.Array) else pa.array(v) for v in compute(pc.fill_null(original, ""))]
+                if text in added.names:
+                    at = added.names.index(text)
+                    values[at] = pc.if_else(original.is_valid(), values[at], None)
+                yield pa.RecordBatch.from_arrays(part.columns[:len(kept)] + values, [f.name for f in kept] + added.names)
+
+    out = df.select(*(F.col(f"`{f.name}`") for f in others), F.col(f"`{text}`")).mapInArrow(
+        run, StructType([StructField(f.name, f.dataType) for f in kept] + added.fields))
+    order = [c for c in df.columns if c in out.columns]
+    return out.select(*(F.col(f"`{c}`") for c in order + [c for c in added.names if c not in order]))
 
 
 def blocks(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,6 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import add_text_columns, text_bytes, token_spans
 from kestrel.session import read_table
@@ -183,8 +182,7 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
                 out[i] = b"".join([*parts, text[done:]]).decode()
         return [pa.array(out, pa.string())]
 
-    marked = add_text_columns(documents, "text", "__masked string", masked)
-    return marked.withColumn("text", F.when(F.col("text").isNotNull(), F.col("__masked"))).drop("__masked")
+    return add_text_columns(documents, "text", "text string", masked)
 
 
 def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
