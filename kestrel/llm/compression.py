@@ -36,7 +36,9 @@ COMMON_WORDS = 500_000
 #: Taken off every count and given to the escape.
 DISCOUNT = 0.25
 #: Distinct keys that a task holds before it passes its counts on.
-_HELD_KEYS = 1 << 21
+_HELD_KEYS = 1 << 19
+#: Text bytes handled at once; each takes some hundred bytes of memory on the way.
+_BLOCK = 1 << 20
 #: Marks the end of a text, and fills the context before its start; never part of UTF-8.
 _END = 255
 _SYMBOLS = 256
@@ -74,14 +76,16 @@ def count_training(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (_WORD, _GRAM)}
 
-        def flush(kind: int) -> pa.RecordBatch:
+        def flush(kind: int) -> Iterator[pa.RecordBatch]:
             keys, counts = held[kind]
-            held[kind] = (keys[:0], counts[:0])
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)),
-                                               pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
+            held[kind] = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            for at in range(0, len(keys), 1 << 16):
+                some = slice(at, at + (1 << 16))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[some]), kind, np.int32)),
+                                                  pa.array(keys[some].view(np.int64)), pa.array(counts[some])], ["kind", "key", "n"])
 
         for batch in batches:
-            for part in blocks(batch, 2 << 20):
+            for part in blocks(batch, _BLOCK):
                 text = part.column(0).fill_null("")
                 for kind, found in ((_WORD, _words(text)[0]), (_GRAM, _grams(text)[0])):
                     keys, counts = np.unique(found, return_counts=True)
@@ -91,8 +95,9 @@ def count_training(texts: DataFrame) -> DataFrame:
                     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
                     held[kind] = (keys[first], np.add.reduceat(counts, first))
                     if len(first) > _HELD_KEYS:
-                        yield flush(kind)
-        yield from map(flush, held)
+                        yield from flush(kind)
+        for kind in held:
+            yield from flush(kind)
 
     return texts.select("text").mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
@@ -259,7 +264,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     scored = saved(add_text_columns(
         documents.withColumn("__row", F.monotonically_increasing_id()), "text",
-        "n_tokens long, n_known long, base_score double, score double, __rare array<long>", score, drop_text=True), "scores")
+        "n_tokens long, n_known long, base_score double, score double, __rare array<long>", score, drop_text=True,
+        block_bytes=_BLOCK), "scores")
     rare = (scored.select("__row", F.explode("__rare").alias("key")).join(words, "key", "left").groupBy("__row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("__sum"), F.count("n").alias("__known")))
     norm = float(np.log10(totals.tokens + 0.1 * (totals.distinct + 1)))
