@@ -17,14 +17,18 @@ from kestrel.functions.dates import format_times
 from kestrel.operators.relational import rank_top_k
 
 
-def upsert(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def upsert(table: DataFrame, updates: DataFrame, key: str, order: str | None = None) -> DataFrame:
     """Put ``updates`` into ``table``: per column, a non-null update wins, else the stored value.
 
-    Keys present on one side only keep that side's row. Both inputs have a
-    unique ``key`` and the same columns.
+    Keys present on one side only keep that side's row. ``table`` has a unique
+    ``key``, and both have the same columns. Several updates of one key count
+    as applied one after the other by ``order``, nulls first: each column takes
+    its last non-null value. Without ``order`` the largest value wins.
     """
     cols = [c for c in table.columns if c != key]
-    t, u = table.alias("t"), updates.alias("u")
+    last = {c: F.max(F.when(F.col(c).isNotNull(), F.struct(*([F.col(order).alias("o")] if order else []),
+                                                           F.col(c).alias("v"))))["v"] for c in cols}
+    t, u = table.alias("t"), updates.groupBy(key).agg(*(v.alias(c) for c, v in last.items())).alias("u")
     joined = t.join(u, F.col(f"t.{key}") == F.col(f"u.{key}"), "full_outer")
     return joined.select(F.coalesce(F.col(f"u.{key}"), F.col(f"t.{key}")).alias(key),
                          *[F.coalesce(F.col(f"u.{c}"), F.col(f"t.{c}")).alias(c) for c in cols])
@@ -101,14 +105,20 @@ def to_cells(table: DataFrame, key: str, columns: list[str], family: str = "info
                     F.col("cell.value").alias("value"), "version"))
 
 
-def from_cells(cells: DataFrame, key: str, qualifiers: list[str]) -> DataFrame:
-    """Typed rows from cells: each qualifier's value at its latest version, null if absent."""
+def from_cells(cells: DataFrame, key: str, qualifiers: list[str] | dict[str, str],
+               family: str | None = None) -> DataFrame:
+    """Typed rows from cells: each qualifier's value at its latest version, null if absent.
+
+    ``qualifiers`` may map each name to its type; a value that is not of the
+    type gives null. With ``family`` only that family's cells count.
+    """
     # One partially aggregated pass: per qualifier, the value at the highest
     # version among that qualifier's cells (other cells give null orderings).
     q = F.col("qualifier")
-    return cells.groupBy(key).agg(*[
-        F.max_by(F.when(q == name, F.col("value")), F.when(q == name, F.col("version"))).alias(name)
-        for name in qualifiers])
+    types = qualifiers if isinstance(qualifiers, dict) else {name: "string" for name in qualifiers}
+    return (cells if family is None else cells.where(F.col("family") == family)).groupBy(key).agg(*[
+        F.max_by(F.when(q == name, F.col("value")), F.when(q == name, F.col("version"))).try_cast(kind).alias(name)
+        for name, kind in types.items()])
 
 
 def export_family(cells: DataFrame, key: str, family: str, sep: str = "\t") -> DataFrame:
@@ -126,27 +136,19 @@ def bucket_by_split_keys(df: DataFrame, key: str, split_keys: list[str]) -> Data
     return df.withColumn("bucket", bucket.cast("int") if split_keys else F.lit(0))
 
 
-def bulk_load(df: DataFrame, key: str, path: str, split_keys: list[str] | None = None,
-              buckets: int | None = None) -> DataFrame:
-    """Write ``df`` range-split by key and sorted within each split; returns the bucketed rows.
+def bulk_load(df: DataFrame, key: str, path: str, split_keys: list[str] | None = None) -> DataFrame:
+    """Write ``df`` range-split by key and sorted within each split; returns the written rows.
 
-    With ``split_keys`` the splits are fixed; otherwise Spark samples
-    ``buckets`` range boundaries. Each bucket becomes one sorted file group
-    under ``path/bucket=N``.
+    With ``split_keys`` the splits are fixed, and a large one is a group of
+    sorted files that do not overlap. Otherwise Spark samples the boundaries,
+    as many as the session's shuffle partitions. Rows lie under ``path/bucket=N``.
     """
     if split_keys is not None:
-        out = bucket_by_split_keys(df, key, split_keys)
-        # Range-partitioning on (bucket, key) splits a hot bucket over several
-        # tasks; each task writes key-ordered files, so a bucket's folder is a
-        # group of sorted, non-overlapping files.
-        (out.repartitionByRange(buckets or max(len(split_keys) + 1, 16), "bucket", key)
-         .sortWithinPartitions("bucket", key)
-         .write.mode("overwrite").partitionBy("bucket").parquet(path))
-        return out
-    ranged = df.repartitionByRange(buckets or 16, key).sortWithinPartitions(key)
-    out = ranged.withColumn("bucket", F.spark_partition_id())
-    out.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    return out
+        bucketed = bucket_by_split_keys(df, key, split_keys).repartitionByRange("bucket", key)
+    else:
+        bucketed = df.repartitionByRange(key).withColumn("bucket", F.spark_partition_id())
+    bucketed.sortWithinPartitions("bucket", key).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return df.sparkSession.read.schema(bucketed.schema).parquet(path)
 
 
 def with_row_key(df: DataFrame, id_col: str, ts_col: str | None = None, reverse: bool = False,

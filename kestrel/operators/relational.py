@@ -69,14 +69,9 @@ def equi_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) ->
     return left.join(right, F.col(left_on) == F.col(right_on), "inner")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
-                max_rows: int = 2_000_000, how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a lookup table, broadcasting the lookup only after counting it.
-
-    Above ``max_rows`` rows the lookup is shuffled like any other join side.
-    """
-    from kestrel.session import broadcast_if_small
-    return facts.join(broadcast_if_small(lookup, max_rows), on, how)
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a lookup table, which Spark broadcasts as long as its measured size allows."""
+    return facts.join(lookup, on, how)
 
 
 def undominated_rows(df: DataFrame, key: str, score: str) -> DataFrame:
@@ -149,14 +144,14 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
                .withColumn("_p", F.spark_partition_id())
                .withColumn("_i", F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    # One (count, first id) pair per partition: a few hundred values at most,
-    # turned into a literal offset map rather than a global window.
+    # One (count, first id) pair per partition, turned into a literal array
+    # indexed by partition rather than a global window.
     counts = sorted_.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_i").alias("_first"))
-    offset, pairs = 0, []
+    offset, shifts = 0, []
     for row in counts.orderBy("_p").collect():
-        pairs += [F.lit(row["_p"]), F.lit(offset - row["_first"])]
+        shifts += [0] * (row["_p"] - len(shifts)) + [offset - row["_first"]]
         offset += row["_c"]
-    shift = F.create_map(*pairs)[F.col("_p")] if pairs else F.lit(0)
+    shift = F.array(*map(F.lit, shifts))[F.col("_p")] if shifts else F.lit(0)
     return sorted_.withColumn(name, F.col("_i") + shift + 1).drop("_p", "_i")
 
 

@@ -46,12 +46,9 @@ def _attr(text: Column, name: str) -> Column:
 
 
 def _clock_seconds(clock: Column) -> Column:
-    """``h:m:s`` as h*3600 + m*60 + s with no range check; null if not three integers."""
-    parts = F.split(clock, ":")
-    return F.when(
-        clock.rlike(_CLOCK),
-        parts[0].try_cast("int") * 3600 + parts[1].try_cast("int") * 60
-        + parts[2].try_cast("int"))
+    """``h:m:s`` as h*3600 + m*60 + s with no range check; null if not three integers or too large a sum."""
+    hours, minutes, seconds = (F.split(clock, ":")[i].try_cast("int").cast("long") for i in range(3))
+    return F.when(clock.rlike(_CLOCK), (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
 
 
 def valid_log_lines(lines: DataFrame, line_col: str = "line") -> Column:
@@ -68,17 +65,18 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool
     clock that is not three integers ends the line, and earlier views stay.
     Identical views from different lines are all kept.
 
-    ``distinct=False`` skips removing repeated deliveries of a line, which
-    saves a shuffle of the raw text. Only callers whose results are distinct
+    Repeated deliveries of a line are told by a digest of the line, so only
+    digests and parsed elements are shuffled, never the raw text.
+    ``distinct=False`` skips removing them and saves that shuffle. Only callers whose results are distinct
     counts of boxes (viewers, reach, share) may use it: a repeated line
     repeats views of boxes already counted.
     """
     source = lines.select(F.col(line_col).alias("line"))
     wic = F.regexp_extract("line", _WIC, 0)
-    with_box = ((source.dropDuplicates(["line"]) if distinct else source)
-                .select(_attr(wic, "stbnum").alias("box_id"),
-                        _attr(wic, "date").alias("day"),
-                        F.regexp_extract_all("line", F.lit(_ELEMENT), 0).alias("elements"))
+    digest = [F.sha2("line", 256).alias("digest")] if distinct else []
+    with_box = (source.select(_attr(wic, "stbnum").alias("box_id"),
+                              _attr(wic, "date").alias("day"),
+                              F.regexp_extract_all("line", F.lit(_ELEMENT), 0).alias("elements"), *digest)
                 .where((F.col("box_id") != "") & (F.col("day") != "")))
 
     def attributes(el: Column) -> Column:
@@ -95,7 +93,9 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool
 
     # Two passes over the elements: the regexes run once per element in the
     # first, the clock arithmetic reads their results in the second.
-    raw = with_box.select("box_id", "day", F.transform("elements", attributes).alias("raw"))
+    raw = with_box.withColumn("raw", F.transform("elements", attributes)).drop("elements")
+    if distinct:
+        raw = raw.dropDuplicates(["digest"])
     parsed = raw.select("box_id", "day", F.transform("raw", parse_element).alias("parsed"))
     first_bad = F.array_position(F.transform("parsed", lambda x: ~x["ok"]), True)
     kept = F.when(first_bad == 0, F.col("parsed")).otherwise(
@@ -131,21 +131,19 @@ def expand_minutes(views: DataFrame) -> DataFrame:
 
 
 def _box_minutes(views: DataFrame, key: str, reach_s: int) -> DataFrame:
-    """Distinct (key, day, minute, box) with a reach flag, partitioned by (day, minute)."""
+    """Distinct (key, day, minute, box) with a reach flag; repeats are first removed on each task."""
     reached = (F.col("end_s") - F.col("start_s") > reach_s).cast("int")
     expanded = views.select(
         F.col(key), "day", "box_id", reached.alias("reached"),
         F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
-    return (expanded.repartition("day", "minute")
-            .groupBy(key, "day", "minute", "box_id")
-            .agg(F.max("reached").alias("reached")))
+    return expanded.groupBy(key, "day", "minute", "box_id").agg(F.max("reached").alias("reached"))
 
 
 def concurrent_viewers(views: DataFrame) -> DataFrame:
     """Distinct boxes watching anything in each day and clock minute."""
     expanded = views.select(
         "day", "box_id", F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
-    return (expanded.repartition("day", "minute").distinct()
+    return (expanded.distinct()
             .groupBy("day", "minute").agg(F.count(F.lit(1)).alias("viewers")))
 
 
@@ -180,7 +178,7 @@ def ratings(views: DataFrame, key: str = "channel", universe: int = PANEL_SIZE,
     rating = viewers / universe, reach = reached / universe and share =
     viewers / all boxes watching that minute, each times 100.
     """
-    box_minutes = _box_minutes(views, key, reach_s)
+    box_minutes = _box_minutes(views, key, reach_s).repartition("day", "minute")
     # The concurrent count of a minute comes from the same exchange: each box
     # is counted once per (day, minute) by its first key, then summed over the
     # minute. Both windows are clustered by (day, minute) like the exchange,

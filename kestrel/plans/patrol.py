@@ -24,12 +24,13 @@ which spreads a hot device over all its points instead of one group.
 from __future__ import annotations
 
 import argparse
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs, segment_cells
-from kestrel.session import broadcast_if_small, get_session, read_table, spread
+from kestrel.session import get_session, read_table, spread
 
 WIDTH = 50.0
 PIECE = 20.0
@@ -202,8 +203,8 @@ SCOPES = ("all", "morning", "afternoon")
 def road_report(vertices: DataFrame, tracks: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per road with a segment: blindness and incident counts for the day and both parts."""
     segs = road_segments(vertices)
-    # One size check and one broadcast of the segment cells serve both joins.
-    cells = broadcast_if_small(segment_cells(segs, WIDTH, CELL))
+    # One broadcast of the segment cells serves both joins.
+    cells = segment_cells(segs, WIDTH, CELL)
     blind = road_blindness(segment_coverage(segs, tracks, scopes=SCOPES, cells=cells), SCOPES)
     inc = road_incidents(segment_incident_counts(segs, incidents, scopes=SCOPES, cells=cells), SCOPES)
     report = blind.join(inc, "road_id", "left")
@@ -349,7 +350,7 @@ def read_layout(spark: SparkSession, path: str, fmt: str, sep: str,
     """
     if fmt == "parquet":
         return spark.read.parquet(path).select(*fields)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), re.escape(sep), -1)
     raw = spark.read.text(path)
     need = max(pos for pos, _ in fields.values()) + 1
     return raw.where(F.size(parts) >= need).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import packing as C
 from kestrel.operators import relational as R
 from kestrel.session import new_work_dir, read_table
-from kestrel.sources.files import select_matching
+from kestrel.sources.files import select_matching, write_routed
 from kestrel.sources import tables as T
 from kestrel.sources.tables import run_sql
 
@@ -87,19 +87,22 @@ def distinct_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_bands_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every part with its size band."""
+    """Every part with its size band, each band written to an output of its own."""
     part = _t(spark, root, "part")
-    return part.select("p_partkey", "p_size", R.assign_bands(F.col("p_size")).alias("band"))
+    banded = part.select("p_partkey", "p_size", R.assign_bands(F.col("p_size")).alias("band"))
+    out = new_work_dir(spark, "bands")
+    write_routed(banded, out, "band")
+    return spark.read.schema(banded.schema).parquet(out)
 
 
 def daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """Sales total and distinct sellers of the five earliest ship days.
+    """Sales total and distinct sellers of the five earliest ship days; items without a date are left out.
 
     Prices are summed as decimals so the total does not depend on the
     order in which partial sums meet.
     """
     items = _t(spark, root, "lineitem")
-    per_day = (items.groupBy(F.to_date("l_shipdate").alias("day"))
+    per_day = (items.where(F.col("l_shipdate").isNotNull()).groupBy(F.to_date("l_shipdate").alias("day"))
                .agg(F.sum(F.col("l_extendedprice").cast("decimal(20,2)")).cast("double").alias("total"),
                     F.count_distinct("l_suppkey").alias("sellers")))
     return R.first_n(per_day, [F.col("day")], 5)
@@ -256,7 +259,7 @@ ASSIGN_BANDS_SQL = """SELECT p_partkey, p_size, CASE WHEN p_size <= 20 THEN 'low
   WHEN p_size > 50 THEN 'high' END AS band FROM part"""
 
 DAILY_SALES_SQL = """SELECT CAST(l_shipdate AS DATE) AS day, CAST(sum(CAST(l_extendedprice AS DECIMAL(20,2))) AS DOUBLE) AS total,
-  count(DISTINCT l_suppkey) AS sellers FROM lineitem GROUP BY 1 ORDER BY 1 NULLS FIRST LIMIT 5"""
+  count(DISTINCT l_suppkey) AS sellers FROM lineitem WHERE l_shipdate IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 5"""
 
 FORMAT_ROWS_SQL = """SELECT n_nationkey, 'Key: ' || coalesce(CAST(n_nationkey AS VARCHAR), 'null') || ', Value: '
   || coalesce(n_name, 'null') AS line FROM nation"""

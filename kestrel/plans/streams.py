@@ -1,11 +1,11 @@
 """Streaming jobs over table folders, run to completion.
 
-Each ``*_job`` streams one table of a folder (the files already there
-count as arriving), runs its streaming query with an ``availableNow``
-trigger into a fresh folder of the shared checkpoint area, and returns what
-the sink holds. Running the same query again on the same checkpoint adds
-nothing, which the tests check. Long-running deployments call the
-``kestrel.streaming.jobs`` runners with a processing-time trigger instead.
+Each ``*_job`` streams one table of a folder, stored as one file or as many
+(the files already there count as arriving), and returns what the sink holds.
+With a lasting ``work`` folder, which keeps the sink and the checkpoint, a
+later call takes up where the last one ended: it reads only files that have
+come since, and neither loses nor repeats a row. Without one, each call starts
+anew in a fresh folder of the shared checkpoint area.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from kestrel.streaming import jobs as S
 
 
 def _stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
-    schema = spark.read.parquet(table_path(root, name)).schema
-    return S.stream_files(spark, root, schema, glob=f"{name}.parquet", **kw)
+    path = table_path(root, name)
+    # A stream takes a plain path for a folder; as a pattern it may be a single file, too.
+    return S.stream_files(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema, **kw)
 
 
 def stream_ingest(spark: SparkSession, source: DataFrame, work: str,
@@ -32,27 +33,24 @@ def stream_ingest(spark: SparkSession, source: DataFrame, work: str,
     return spark.read.parquet(os.path.join(work, "out"))
 
 
-def stream_ingest_files_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_files_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Viewing log files ingested as a stream into a sink table."""
-    return stream_ingest(spark, _stream(spark, root, "tv_logs"), new_work_dir(spark, "ingest"))
+    return stream_ingest(spark, _stream(spark, root, "tv_logs"), work or new_work_dir(spark, "ingest"))
 
 
-def stream_word_count_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_word_count_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Cumulative token counts of the document stream, updated after each batch."""
-    work = new_work_dir(spark, "word-count")
-    # Documents arrive in a few large files; spreading them round-robin before
-    # tokenizing keeps every core busy ahead of the stateful aggregation.
-    cores = spark.sparkContext.defaultParallelism
-    docs = _stream(spark, root, "documents").select("text").repartition(cores)
+    work = work or new_work_dir(spark, "word-count")
+    docs = _stream(spark, root, "documents").select("text")
     table = os.path.join(work, "counts")
     S.run_upserts(S.word_counts(docs), table, os.path.join(work, "checkpoint")).awaitTermination()
     latest = S.latest_rows(spark, table, "word")
     return latest if latest is not None else spark.createDataFrame([], "word string, count long")
 
 
-def stream_batch_word_count_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_batch_word_count_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Token counts of each micro-batch alone, one output folder per batch."""
-    work = new_work_dir(spark, "batch-word-count")
+    work = work or new_work_dir(spark, "batch-word-count")
     out = os.path.join(work, "out")
     docs = _stream(spark, root, "documents").select("text")
 
@@ -66,18 +64,18 @@ def stream_batch_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", "word", "count")
 
 
-def stream_running_sum_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_running_sum_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """One global running total and row count of the event values."""
-    work = new_work_dir(spark, "running-sum")
+    work = work or new_work_dir(spark, "running-sum")
     out = os.path.join(work, "snapshot")
     events = _stream(spark, root, "events")
     S.run_snapshot(S.running_sum(events), out, os.path.join(work, "checkpoint")).awaitTermination()
-    return spark.read.parquet(out)
+    return S.latest_snapshot(spark, out)
 
 
-def stream_latest_by_key_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_by_key_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Newest event per user (by time, id, value), sorted by user."""
-    work = new_work_dir(spark, "latest")
+    work = work or new_work_dir(spark, "latest")
     table = os.path.join(work, "latest")
     events = _stream(spark, root, "events")
     latest = S.latest_by_key(events, "user_id", ["ts", "event_id", "value"], ["event_type"])
@@ -86,34 +84,34 @@ def stream_latest_by_key_job(spark: SparkSession, root: str) -> DataFrame:
         "user_id", "ts", "event_type", "value").orderBy("user_id")
 
 
-def stream_union_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_union_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Viewing and access log lines fed into one consumer."""
     tv = _stream(spark, root, "tv_logs").select(F.lit("tv").alias("source"), "file_name", "line")
     acc = _stream(spark, root, "access_logs").select(F.lit("access").alias("source"), "file_name", "line")
-    return stream_ingest(spark, tv.unionByName(acc), new_work_dir(spark, "union"))
+    return stream_ingest(spark, tv.unionByName(acc), work or new_work_dir(spark, "union"))
 
 
-def stream_route_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_route_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Events routed by ``event_id % 2``, each route written to its own folder."""
     events = _stream(spark, root, "events").select("event_id", (F.col("event_id") % 2).alias("route"))
-    out = stream_ingest(spark, events, new_work_dir(spark, "route"), partition_by=["route"])
+    out = stream_ingest(spark, events, work or new_work_dir(spark, "route"), partition_by=["route"])
     return out.select("event_id", F.col("route").cast("long"))
 
 
-def stream_periodic_report_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_periodic_report_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Snapshot of rows and value total per event type, replaced on every trigger."""
-    work = new_work_dir(spark, "report")
+    work = work or new_work_dir(spark, "report")
     out = os.path.join(work, "snapshot")
     query = S.run_snapshot(S.type_report(_stream(spark, root, "events")), out,
                            os.path.join(work, "checkpoint"), every="5 seconds")
     query.processAllAvailable()
     query.stop()
-    return spark.read.parquet(out)
+    return S.latest_snapshot(spark, out)
 
 
-def stream_reliable_sink_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_reliable_sink_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every access line confirmed into the clean table or reported in the dead-letter table."""
-    work = new_work_dir(spark, "reliable")
+    work = work or new_work_dir(spark, "reliable")
     sinks = {"clean": os.path.join(work, "clean"), "dead_letter": os.path.join(work, "dead_letter")}
     lines = S.access_status(_stream(spark, root, "access_logs"))
     S.run_per_batch(lines, sinks, os.path.join(work, "checkpoint"), S.split_by_status).awaitTermination()
@@ -122,9 +120,9 @@ def stream_reliable_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("file_name", "line", "status")
 
 
-def stream_fan_out_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_fan_out_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every incident delivered to both sinks 'a' and 'b'."""
-    work = new_work_dir(spark, "fan-out")
+    work = work or new_work_dir(spark, "fan-out")
     sinks = {"a": os.path.join(work, "a"), "b": os.path.join(work, "b")}
     incidents = _stream(spark, root, "incidents").select("incident_id")
     S.run_per_batch(incidents, sinks, os.path.join(work, "checkpoint"),
@@ -133,9 +131,9 @@ def stream_fan_out_job(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(spark.read.parquet(sinks["b"]).select(F.lit("b").alias("sink"), "incident_id")))
 
 
-def stream_map_values(spark: SparkSession, messages: DataFrame) -> DataFrame:
+def stream_map_values(spark: SparkSession, messages: DataFrame, work: str | None = None) -> DataFrame:
     """Squared integer values of a message stream, appended to a sink; returns the sink."""
-    return stream_ingest(spark, S.map_values(messages), new_work_dir(spark, "map-values"))
+    return stream_ingest(spark, S.map_values(messages), work or new_work_dir(spark, "map-values"))
 
 
 # ---------------------------------------------------------------- reference SQL

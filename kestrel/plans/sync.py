@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import keyed
-from kestrel.session import get_session, read_table
+from kestrel.session import get_session, new_work_dir, path_exists, read_table
 
 KEY = "id"
 CONTROL_CHARS = "\n\r\u0001"
@@ -35,7 +35,7 @@ def current_mark(state: DataFrame) -> int | None:
     """
     row = (state.where((F.col("is_exe") == 1) & (F.col("signal") == 0))
            .orderBy(F.col("record_time").desc(), F.col("id").desc()).select("max_id").first())
-    return None if row is None else int(row[0])
+    return None if row is None else int(row[0] or 0)
 
 
 def pending_changes(log: DataFrame, mark: int) -> DataFrame:
@@ -73,7 +73,7 @@ def sync_table(source: DataFrame, log: DataFrame, target: DataFrame,
     mark = current_mark(state)
     top = log.agg(F.max("id")).first()[0]
     if mark is None:
-        return source, None, top
+        return source, None, top or 0
     if top is None or top <= mark:
         return target, mark, mark
     return apply_changes(target, source, pending_changes(log, mark)), mark, top
@@ -83,15 +83,21 @@ def run_sync(spark: SparkSession, source_path: str, log_path: str, copy_path: st
              state_path: str, snapshots: str) -> str:
     """Run one sync and record it; returns the location of the copy now current.
 
-    The copy is written to ``snapshots/mark=<new mark>`` first; only then is a
-    completed state row appended. A run stopped in between leaves the old
-    state, and the rerun rewrites the same snapshot from the same inputs.
+    The current copy is the snapshot of the current mark, or ``copy_path``
+    before the first snapshot. The new copy is written to
+    ``snapshots/mark=<new mark>`` first; only then is a completed state row
+    appended. A run stopped in between leaves the old state, and the rerun
+    rewrites the same snapshot from the same inputs. The same command can be
+    given again and again.
     """
     source, log = spark.read.parquet(source_path), spark.read.parquet(log_path)
-    target, state = spark.read.parquet(copy_path), spark.read.parquet(state_path)
-    copy, old, new = sync_table(source, log, target, state)
+    state = spark.read.parquet(state_path)
+    current = os.path.join(snapshots, f"mark={current_mark(state)}")
+    if not path_exists(spark, os.path.join(current, "_SUCCESS")):
+        current = copy_path
+    copy, old, new = sync_table(source, log, spark.read.parquet(current), state)
     if new == old and old is not None:
-        return copy_path
+        return current
     out = os.path.join(snapshots, f"mark={new}")
     copy.write.mode("overwrite").parquet(out)
     next_id = (state.agg(F.max("id")).first()[0] or 0) + 1
@@ -112,7 +118,8 @@ def import_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
                   text_export: str | None = None) -> DataFrame:
     """Copy each named table into ``warehouse/<name>`` with text-safe strings.
 
-    Each warehouse table is overwritten. With ``text_export`` a tab-separated
+    Each warehouse table is overwritten, and a status row per table is appended
+    to ``warehouse/import_status``. With ``text_export`` a tab-separated
     copy with nulls written as ``\\N`` is written as well. Returns one status
     row per table with its row count.
     """
@@ -125,7 +132,10 @@ def import_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
              .csv(os.path.join(text_export, name)))
         rows = spark.read.parquet(os.path.join(warehouse, name)).count()
         status.append((name, rows, "ok"))
-    return spark.createDataFrame(status, "table string, rows long, status string")
+    done = spark.createDataFrame(status, "table string, rows long, status string")
+    done.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(
+        os.path.join(warehouse, "import_status"))
+    return done
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -165,8 +175,11 @@ def sync_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    """``positions`` with text-safe string columns."""
-    return clean_text_columns(_t(spark, root, "positions"))
+    """``positions`` with text-safe string columns, imported into a warehouse folder."""
+    warehouse = new_work_dir(spark, "warehouse")
+    import_tables(spark, {"positions": _t(spark, root, "positions")}, warehouse,
+                  text_export=new_work_dir(spark, "text-export"))
+    return spark.read.parquet(os.path.join(warehouse, "positions"))
 
 
 def snapshot_diff_job(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +188,10 @@ def snapshot_diff_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """The copy with every source row put into it."""
-    return keyed.upsert(_t(spark, root, "position_copy"), _t(spark, root, "positions"), KEY)
+    """The copy with every source row put into it, written as a new snapshot."""
+    snapshot = os.path.join(new_work_dir(spark, "upsert"), "positions")
+    keyed.upsert(_t(spark, root, "position_copy"), _t(spark, root, "positions"), KEY, "inserttime").write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def delete_rows_job(spark: SparkSession, root: str) -> DataFrame:

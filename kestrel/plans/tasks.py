@@ -8,11 +8,13 @@ scans are plain predicates Parquet can skip row groups with.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import keyed
-from kestrel.session import read_table
+from kestrel.session import new_work_dir, read_table
 
 KEY = "row_key"
 CELL_COLUMNS = ["month", "systaskid", "taskname", "type", "state"]
@@ -102,9 +104,10 @@ def to_cells_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_family_job(spark: SparkSession, root: str) -> DataFrame:
-    """One text line per key with the 'info' family's values in qualifier order."""
-    cells = keyed.to_cells(_tasks(spark, root), KEY, CELL_COLUMNS)
-    return keyed.export_family(cells, KEY, "info")
+    """One text line per key with the 'info' family's values in qualifier order, written as text."""
+    lines = keyed.export_family(keyed.to_cells(_tasks(spark, root), KEY, CELL_COLUMNS), KEY, "info")
+    lines.select("line").write.mode("overwrite").text(os.path.join(new_work_dir(spark, "export"), "info"))
+    return lines
 
 
 def split_time_keys_job(spark: SparkSession, root: str) -> DataFrame:

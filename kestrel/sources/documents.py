@@ -10,6 +10,7 @@ new snapshot folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def document_options(uri: str, database: str, collection: str,
@@ -35,18 +36,23 @@ def read_documents(spark: SparkSession, options: dict[str, str] | None = None,
 def write_documents(df: DataFrame, options: dict[str, str] | None = None, path: str | None = None,
                     mode: str = "append", existing: DataFrame | None = None,
                     key: str = "_id") -> None:
-    """Save rows as documents: connector upserts on ``_id``, or a merged JSON snapshot.
+    """Save rows as documents: connector upserts on ``_id``, or a folder of JSON lines.
 
-    Offline, ``existing`` documents whose key appears in ``df`` are replaced
-    by the new rows and the result is written to ``path``, which must not be
-    the folder ``existing`` was read from.
+    Offline, ``mode`` is that of the folder ``path``: "append" adds documents and
+    "overwrite" replaces the folder. With ``existing``, documents whose key appears
+    in ``df`` are replaced by the new rows and the whole is written to ``path``,
+    which must not be the folder ``existing`` was read from. Of several new rows
+    with one key, the one with the largest values (in column order) stays.
     """
     if options is not None:
         (df.write.format("mongodb").mode(mode).options(**options)
          .option("operationType", "replace").option("idFieldList", key).save())
         return
-    merged = df
-    if existing is not None:
-        merged = existing.join(df.select(key), key, "left_anti").unionByName(df, allowMissingColumns=True)
+    if existing is None:
+        df.write.mode(mode).json(path)
+        return
+    others = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max(F.struct(*others)).alias("d")).select(key, "d.*")
+    merged = existing.join(latest.select(key), key, "left_anti").unionByName(latest, allowMissingColumns=True)
     merged.write.mode("overwrite").json(path)
 

@@ -7,9 +7,9 @@ folder and writes to sinks that tolerate a replayed micro-batch:
 * ``foreachBatch`` sinks write each batch to a folder named by its batch id
   with overwrite, so a batch that runs again after a failure replaces its
   own output instead of adding to it;
-* aggregate snapshots are rewritten per batch (complete mode), or each
-  batch's changed rows are kept per batch id and the newest row per key is
-  read back (update mode).
+* aggregate snapshots are written to a folder per batch (complete mode), and
+  readers take the newest finished one, or each batch's changed rows are kept
+  per batch id and the newest row per key is read back (update mode).
 
 Progress is committed by Spark only after the batch function returns, so a
 row is reported either in its sink or, after a restart, processed again.
@@ -56,13 +56,40 @@ def run_append(stream: DataFrame, out: str, checkpoint: str, every: str | None =
 
 
 def run_snapshot(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Replace a snapshot folder with the whole aggregate after every batch (complete mode)."""
+    """Write the whole aggregate to ``out/batch=n`` after every batch (complete mode).
+
+    ``latest_snapshot`` reads the newest finished one, so readers find a whole
+    snapshot at any time. The one before it is kept for readers under way;
+    older ones, which this run of the query wrote, are removed.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        path = os.path.join(out, f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            old, fs = _hadoop_path(batch.sparkSession, written.pop(0))
+            fs.delete(old, True)
     w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, every).start()
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest finished snapshot written by ``run_snapshot``."""
+    folder, fs = _hadoop_path(spark, out)
+    jvm = spark.sparkContext._jvm
+    done = [int(f.getPath().getName().removeprefix("batch=")) for f in fs.listStatus(folder)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(os.path.join(out, f"batch={max(done)}"))
+
+
 def run_upserts(stream: DataFrame, table: str, checkpoint: str,
                 every: str | None = None) -> StreamingQuery:
     """Keep the updated aggregate rows of every batch (update mode) in ``table``.
@@ -80,9 +107,8 @@ def run_upserts(stream: DataFrame, table: str, checkpoint: str,
 
 def latest_rows(spark: SparkSession, table: str, key: str) -> DataFrame | None:
     """The newest row of every key in a table written by ``run_upserts``; None if empty."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    path, fs = _hadoop_path(spark, table)
+    if not fs.exists(path):
         return None
     rows = spark.read.parquet(table)
     cols = [c for c in rows.columns if c not in (key, "batch")]
@@ -112,9 +138,9 @@ def run_per_batch(stream: DataFrame, sinks: dict[str, str], checkpoint: str, spl
 # ---------------------------------------------------------------- transformations
 
 def map_values(messages: DataFrame) -> DataFrame:
-    """Key and the squared integer value of each message; not an integer gives null."""
+    """Key and the squared integer value of each message; not an integer, or too large a square, gives null."""
     v = F.col("value").try_cast("long")
-    return messages.select("key", (v * v).alias("squared"))
+    return messages.select("key", F.try_multiply(v, v).alias("squared"))
 
 
 def word_counts(lines: DataFrame, col: str = "text") -> DataFrame:

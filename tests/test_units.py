@@ -100,7 +100,7 @@ def test_corridor_pairs_equal_brute_force(spark):
          (2, 1, 100.0, 2900.0, 2900.0, 100.0)],
         "road_id long, seg int, x1 double, y1 double, x2 double, y2 double")
     pts, pdata = _points(spark, 2000, 3, "id")
-    got = set(rows(corridor_pairs(segs, pts, 50.0, 100.0, broadcast_rows=10), "road_id", "seg", "id"))
+    got = set(rows(corridor_pairs(segs, pts, 50.0, 100.0), "road_id", "seg", "id"))
 
     def dist(px, py, x1, y1, x2, y2):
         dx, dy = x2 - x1, y2 - y1
@@ -296,7 +296,6 @@ def test_clock_duration_and_lookup_join(spark):
     facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z")], "k long, v string")
     lookup = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
     assert rows(relational.lookup_join(facts, lookup, "k"), "k", "name") == [(1, "one"), (2, "two")]
-    assert rows(relational.lookup_join(facts, lookup, "k", max_rows=1), "k", "name") == [(1, "one"), (2, "two")]
 
 
 def test_batch_word_counts_add_up_to_word_count(spark):
@@ -377,11 +376,18 @@ def test_radius_join_with_a_crowded_cell(spark):
         assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
 
 
-def test_ratings_plan_shuffles_minutes_once_and_never_the_text(spark):
+def test_ratings_plan_removes_repeats_before_it_shuffles_and_never_ships_the_text(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = audience.channel_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(line" not in plan
-    assert plan.count("hashpartitioning(day") == 1
+    first = plan[plan.rindex("Exchange hashpartitioning(channel"):]
+    assert "partial_max(reached" in first and plan.count("hashpartitioning(day") == 1
+
+
+def test_no_audience_exchange_carries_raw_lines(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = audience.parse_viewing_logs_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(digest" in plan and "hashpartitioning(line" not in plan
 
 
 def test_corridor_join_broadcasts_the_checked_road_cells(spark):
