@@ -22,7 +22,8 @@ class CalibratedTrees:
     share: float
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Replace the feature columns by the probability of label 1."""
+        """Replace the feature columns, and any column ``name``, by the probability of label 1."""
+        rows = rows.drop(name)
         if self.trees is None:
             return rows.drop(*self.features).withColumn(name, F.lit(self.share))
         raw = _raw(self.trees, rows, self.features).drop(*self.features)

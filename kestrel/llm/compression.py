@@ -30,7 +30,7 @@ from kestrel.session import read_table
 #: Bytes in a full context and its symbol.
 ORDER = 6
 #: Nodes of the trie on each of its two deepest levels, at most; the rarest go first.
-MAX_NODES = 1_500_000
+MAX_NODES = 600_000
 #: Words looked up in each task, at most; all others are joined.
 COMMON_WORDS = 500_000
 #: Taken off every count and given to the escape.
@@ -38,7 +38,7 @@ DISCOUNT = 0.25
 #: Distinct keys that a task holds before it passes its counts on.
 _HELD_KEYS = 1 << 19
 #: Text bytes handled at once; each takes some hundred bytes of memory on the way.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 19
 #: Marks the end of a text, and fills the context before its start; never part of UTF-8.
 _END = 255
 _SYMBOLS = 256

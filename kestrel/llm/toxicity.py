@@ -22,7 +22,7 @@ from kestrel.session import read_table
 #: Labelled documents learned from at most.
 MAX_TRAINING_ROWS = 20_000
 #: A lexicon entry occurs in at least so many toxic texts ...
-MIN_TOXIC = 8
+MIN_TOXIC = 5
 #: ... and is so many times likelier in a toxic text than in another.
 MIN_RATIO = 20.0
 #: Bytes of the word beginnings looked at; 0 is the whole word.
@@ -36,7 +36,8 @@ TOXIC = 0.5
 SECOND_PERSON = ("you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
                  "tu", "te", "toi", "ton", "ta", "tes", "vous", "votre", "vos", "tú", "ti", "tus", "usted", "ustedes")
 
-FEATURES = ["words", "density", "hits", "clearest", "near_you", "disguised_hits", "disguised", "capitals", "exclaims", "signs"]
+FEATURES = [f"__{name}" for name in ("density", "hits", "clearest", "near_you", "disguised_hits", "disguised",
+                                     "capitals", "exclaims", "signs")]
 
 # Characters often written for letters.
 _PLAIN = LOWER.copy()
@@ -130,7 +131,7 @@ def add_features(documents: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], d
         words = np.diff(first).astype(float)
         each, size = 100 / np.maximum(words, 1), np.maximum(np.diff(offsets), 1)
         found = per_text(hits, first)
-        return [words, found * each, found, clearest, per_text(near, first), per_text(hits & disguised, first),
+        return [found * each, found, clearest, per_text(near, first), per_text(hits & disguised, first),
                 per_text(disguised, first) * each, per_text((data >= 65) & (data <= 90), offsets) / size,
                 per_text(data == 33, offsets) * each, per_text((data > 32) & (_IN_WORD[data] == 0), offsets) / size]
 
