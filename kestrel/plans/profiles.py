@@ -15,11 +15,13 @@ the choice; only the winners (one per field) are nested.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import get_session, read_table
+from kestrel.session import get_session, new_work_dir, read_table
+from kestrel.sources.documents import read_documents, write_documents
 
 
 def group_members(docs: DataFrame) -> DataFrame:
@@ -76,6 +78,16 @@ def merge_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_profiles(read_table(spark, root, "user_docs"))
 
 
+def document_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """User documents saved to a document folder, then upserted on ``_id`` and loaded again: one per id."""
+    docs = read_table(spark, root, "user_docs").where(F.col("_id").isNotNull())
+    store = new_work_dir(spark, "documents")
+    write_documents(docs, path=os.path.join(store, "first"), mode="overwrite")
+    stored = read_documents(spark, path=os.path.join(store, "first"), schema=docs.schema)
+    write_documents(docs, path=os.path.join(store, "second"), existing=stored)
+    return read_documents(spark, path=os.path.join(store, "second"), schema=docs.schema)
+
+
 def membership_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Group members joined to their profile documents."""
     return membership_join(read_table(spark, root, "user_docs"))

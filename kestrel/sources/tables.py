@@ -20,9 +20,11 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None,
 
 def create_table(spark: SparkSession, name: str, schema: str, path: str | None = None,
                  replace: bool = False) -> None:
-    """Create a Parquet table; an existing one is kept unless ``replace``."""
+    """Create a Parquet table; an existing one is kept unless ``replace``, which starts with no rows."""
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if path:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     location = f" LOCATION '{path}'" if path else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{location}")
 
