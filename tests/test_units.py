@@ -137,19 +137,19 @@ def test_zero_length_segment_is_a_point(spark):
 def test_weather_mean_from_fixed_width_lines(spark):
     folder = tempfile.mkdtemp(prefix="weather-")
     with open(os.path.join(folder, "30yr_03103.dat"), "w") as f:
-        f.write("1985 07 31 02   200    94 10137   220    26     1     0 -9999\n")
-        f.write("1985 07 31 11   100    56 -9999    50     5 -9999     0 -9999\n")
-        f.write("1985 07 31 12 -9999    56 -9999    50     5 -9999     0 -9999\n")
+        # Readings made up for the test, in characters 14 to 18.
+        for hour, reading in (("06", -40), ("07", 60), ("08", -9999)):
+            f.write(f"2003 02 11 {hour} {reading:5d} rest of the line\n")
     parsed = files.read_fixed_width(spark, folder, {"reading": (14, 19, "int")}, {"station": (5, 10)})
-    assert rows(A.station_mean(parsed)) == [("03103", 150)]
+    assert rows(A.station_mean(parsed)) == [("03103", 10)]
     neg = spark.createDataFrame([("s", -3), ("s", -4)], "station string, reading int")
     assert rows(A.station_mean(neg)) == [("s", -3)]
 
 
 def test_anagram_groups(spark):
-    docs = spark.createDataFrame([("gfedcba decgfba fedgcba\ngcbfeda gfedcba x",), ("Ab bA ab",)], "text string")
+    docs = spark.createDataFrame([("stream master tamers\nmaters stream x",), ("Ab bA ab",)], "text string")
     got = rows(text.anagram_groups(docs))
-    assert got == [("Ab", "Ab,bA", 2), ("abcdefg", "decgfba,fedgcba,gcbfeda,gfedcba", 4)]
+    assert got == [("Ab", "Ab,bA", 2), ("aemrst", "master,maters,stream,tamers", 4)]
 
 
 def test_word_count_keeps_case_and_unicode(spark):
