@@ -35,7 +35,7 @@ MIN_PROBES = 24
 #: Vectors and queries in a task, about.
 BLOCK_ROWS = 8_000
 #: Columns compared between two tests.
-COLUMNS = 16
+COLUMNS = 32
 #: Strictness of the test: larger keeps more candidates.
 SLACK = 2.1
 
@@ -68,22 +68,33 @@ def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))])
 
 
-def scan_lists(query: np.ndarray, vectors: np.ndarray, wanted: int) -> np.ndarray:
-    """Indices of the vectors that may be among the ``wanted`` nearest to a query; both sides rotated."""
-    n, dims = vectors.shape
-    if n <= 3 * wanted:
-        return np.arange(n)
-    partial = ((vectors[:, :COLUMNS] - query[:COLUMNS]) ** 2).sum(1)
-    # The likeliest candidates set the distance that others have to beat.
-    likely = np.argpartition(partial, 3 * wanted)[:3 * wanted]
-    limit = np.partition(((vectors[likely] - query) ** 2).sum(1), wanted - 1)[wanted - 1]
-    alive, read = np.arange(n), min(COLUMNS, dims)
+def first_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Squared distances over the first block of columns: (query, vector)."""
+    queries, vectors = queries[:, :COLUMNS], vectors[:, :COLUMNS]
+    return (queries ** 2).sum(1)[:, None] + (vectors ** 2).sum(1) - 2 * queries @ vectors.T
+
+
+def scan_lists(query: np.ndarray, vectors: np.ndarray, members: np.ndarray, partial: np.ndarray, wanted: int) -> np.ndarray:
+    """The ``members`` that may be among the ``wanted`` nearest vectors to a query; both sides rotated.
+
+    ``partial`` holds the members' squared distances over the first block of columns.
+    """
+    dims = vectors.shape[1]
+    if len(members) <= 3 * wanted:
+        return members
+    limit, read = np.inf, min(COLUMNS, dims)
+    # Covers rounding in single precision; all rotated vectors have the same length.
+    margin = 1e-5 * ((vectors[0] ** 2).sum() + (query ** 2).sum())
     while read < dims:
-        stays = partial <= limit * read / dims * (1 + SLACK / np.sqrt(read)) ** 2
-        alive = alive[stays]
-        partial = partial[stays] + ((vectors[alive, read:read + COLUMNS] - query[read:read + COLUMNS]) ** 2).sum(1)
+        # The likeliest candidates so far set the distance that others have to beat.
+        if len(members) > 3 * wanted:
+            likely = members[np.argpartition(partial, 2 * wanted)[:2 * wanted]]
+            limit = min(limit, np.partition(((vectors[likely] - query) ** 2).sum(1), wanted - 1)[wanted - 1])
+        stays = partial <= limit * read / dims * (1 + SLACK / np.sqrt(read)) ** 2 + margin
+        members = members[stays]
+        partial = partial[stays] + ((vectors[members, read:read + COLUMNS] - query[read:read + COLUMNS]) ** 2).sum(1)
         read = min(read + COLUMNS, dims)
-    return alive[partial <= limit * (1 + 1e-9) + 1e-9]
+    return members[partial <= limit + margin]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -159,19 +170,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         asked, reps, ids, scores = [], [], [], []
         if len(queries) and len(stored):
             plain, points = np.stack(stored["embedding"]), np.stack(queries["embedding"])
-            stored_turned = lift(plain, total.longest) @ rotation
-            turned = np.column_stack([points, np.zeros(len(points))]) @ rotation
+            stored_turned = (lift(plain, total.longest) @ rotation).astype(np.float32)
+            turned = (np.column_stack([points, np.zeros(len(points))]) @ rotation).astype(np.float32)
             rep, own = stored["rep"].to_numpy(), stored["list"].to_numpy()
-            for name, probed, point, query in zip(queries["asked"], queries["lists"], points, turned):
+            copies = stored["ids"].to_numpy()
+            for i, (name, probed, point, query) in enumerate(zip(queries["asked"], queries["lists"], points, turned)):
+                if i % 64 == 0:  # one matrix product for many queries
+                    heads = first_distances(turned[i:i + 64], stored_turned)
                 opened = np.zeros(lists, bool)
                 opened[probed] = True
                 members = np.flatnonzero(opened[own])
-                near = members[scan_lists(query, stored_turned[members], k + 1)]
+                near = scan_lists(query, stored_turned, members, heads[i % 64][members], k + 1)
                 score = (plain[near] * point).sum(1)
                 best = np.lexsort((rep[near], -score))[:k + 1]
                 asked += [name] * len(best)
                 reps += rep[near[best]].tolist()
-                ids += stored["ids"].iloc[near[best]].tolist()
+                ids += copies[near[best]].tolist()
                 scores += score[best].tolist()
         return pd.DataFrame({"asked": asked, "rep": reps, "ids": ids, "score": scores})
 
