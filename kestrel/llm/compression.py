@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.byte_text import (LOWER, NOT_SPACE, add_text_columns, blocks, mix, span_hashes, text_bytes,
+from kestrel.llm.byte_text import (LOWER, NOT_SPACE, add_text_columns, blocks, span_hashes, text_bytes,
                                    token_spans)
 from kestrel.llm.components import saved
 from kestrel.llm.quality import id_fold
