@@ -54,13 +54,13 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (grams & np.uint64(BUCKETS - 1)).astype(np.int32), 2 * first
 
 
-def train(rows: list[tuple[np.ndarray, float]], passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
+def train(grams: pa.ListArray, labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
           l1: float = 0.002, l2: float = 0.01) -> np.ndarray:
     """Weights (the last one is the bias) after per-coordinate leader updates.
 
-    ``rows`` holds each document's n-gram buckets and its label. The weight of
-    a coordinate follows in closed form from its gradient sum ``z`` and the sum
-    of its squared gradients ``n``.
+    ``grams`` holds each document's n-gram buckets. The weight of a coordinate
+    follows in closed form from its gradient sum ``z`` and the sum of its
+    squared gradients ``n``.
     """
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
@@ -68,17 +68,22 @@ def train(rows: list[tuple[np.ndarray, float]], passes: int = 4, alpha: float =
         return np.where(np.abs(z[at]) <= l1, 0.0,
                         -(z[at] - np.sign(z[at]) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    examples = []
-    for grams, label in rows:
-        at, counts = np.unique(grams, return_counts=True)
-        values = counts * (float(_SCALE) / (len(grams) + _PRIOR))
-        examples.append((np.append(at, BUCKETS), np.append(values, 1.0), label))
+    # All examples lie in two flat arrays, which the driver gets back as a whole.
+    size = len(grams.flatten()) + len(grams)
+    buckets, shares, edges = np.empty(size, np.int32), np.empty(size, np.float32), [0]
+    for row in grams:
+        found = row.values.to_numpy()
+        at, counts = np.unique(found, return_counts=True)
+        start, stop = edges[-1], edges[-1] + len(at)
+        buckets[start:stop], buckets[stop] = at, BUCKETS
+        shares[start:stop], shares[stop] = counts * (float(_SCALE) / (len(found) + _PRIOR)), 1.0
+        edges.append(stop + 1)
     order = np.random.default_rng(7)
     for _ in range(passes):
-        for i in order.permutation(len(examples)):
-            at, x, label = examples[i]
+        for i in order.permutation(len(labels)):
+            at, x = buckets[edges[i]:edges[i + 1]], shares[edges[i]:edges[i + 1]]
             w = weights(at)
-            g = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
+            g = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - labels[i]) * x
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
     return weights(np.arange(BUCKETS + 1)).astype(np.float32)
@@ -100,9 +105,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRA
         return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(buckets))]
 
     found = add_text_columns(texts, "text", "grams array<int>", grams, drop_text=True).toArrow().sort_by("doc_id")
-    column = found["grams"].combine_chunks()
-    return train([(column[i].values.to_numpy(), float(label))
-                  for i, label in enumerate(found["label"].to_pylist())])
+    weights = train(found["grams"].combine_chunks(), found["label"].to_numpy())
+    del found
+    pa.default_memory_pool().release_unused()
+    return weights
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray, drop_text: bool = False) -> DataFrame:
