@@ -1,15 +1,16 @@
 """Language-model scoring by prediction by partial matching over bytes.
 
-A trie of byte contexts, counted over all training texts, predicts each byte
-from the longest known context. A byte that was not seen there costs an escape
-and is looked up one context shorter, where the symbols already ruled out are
+Byte contexts, counted over all training texts, predict each byte from the
+longest known context. A byte that was not seen there costs an escape and is
+looked up one context shorter, where the symbols already ruled out are
 excluded. The code lengths of a text add up to its log probability.
 
-The trie's counts come from one distributed aggregation; its size is bounded
-by dropping the rarest contexts. Word counts, for the unigram baseline beside
-the model, are gathered in the same pass. Common words are looked up in each
-task, and only rare ones are joined with the full table of counts, so no word
-makes a hot key.
+All counts come from one distributed aggregation and stay in tables, whatever
+their size. Each task holds the log probabilities of the most frequent grams
+(a context and its symbol); all others are worked out once per distinct gram by
+joins with the full tables. Word counts, for the unigram baseline beside the
+model, are gathered in the same pass and looked up in the same way, so nothing
+that is common in the training texts makes a hot key.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import (LOWER, NOT_SPACE, add_text_columns, blocks, span_hashes, text_bytes,
@@ -29,8 +30,8 @@ from kestrel.session import read_table
 
 #: Bytes in a full context and its symbol.
 ORDER = 6
-#: Nodes of the trie on each of its two deepest levels, at most; the rarest go first.
-MAX_NODES = 600_000
+#: Grams looked up in each task, at most; all others are joined.
+COMMON_GRAMS = 1_500_000
 #: Words looked up in each task, at most; all others are joined.
 COMMON_WORDS = 500_000
 #: Taken off every count and given to the escape.
@@ -102,101 +103,89 @@ def count_training(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-class ContextTrie:
-    """Log probabilities of every node, from the sorted grams of the two deepest levels and their counts.
+def _last(key: Column, size: int) -> Column:
+    """The last bytes of a packed gram."""
+    return key.bitwiseAND((1 << 8 * size) - 1)
 
-    The last byte of every gram on the deepest level must also be known after
-    the context one byte shorter. Without any gram, all symbols are alike.
+
+class ContextTables:
+    """Counts of all grams of every length, and what an escape from each context costs.
+
+    ``grams`` are the packed grams of full length (``key``) and their counts
+    (``n``). Without any gram, all symbols are alike.
     """
 
-    def __init__(self, deepest: tuple[np.ndarray, np.ndarray], shorter: tuple[np.ndarray, np.ndarray]):
-        self.known = len(shorter[0]) > 0
-        if not self.known:
-            return
-        levels = {ORDER: deepest, ORDER - 1: shorter}
-        for size in range(ORDER - 2, 0, -1):
-            shorter, at = np.unique(levels[size + 1][0] & np.uint64((1 << 8 * size) - 1), return_inverse=True)
-            levels[size] = (shorter, np.bincount(at, levels[size + 1][1], len(shorter)).astype(np.int64))
-        nodes, logs, contexts, leaves, costs = [], [], [], [], []
-        for size in range(1, ORDER + 1):
-            grams, n = levels[size]
-            context, at = np.unique(grams >> np.uint64(8), return_inverse=True)
-            total, kinds = np.bincount(at, n), np.bincount(at)
-            nodes.append(self._key(grams, size))
-            logs.append(np.log10(n - DISCOUNT))
-            if size == 1:
-                self.total, self.first_escape = np.log10(total[0]), np.log10(DISCOUNT * kinds[0] / total[0])
-                self.unseen = -np.log10(max(_SYMBOLS - kinds[0], 1))
-                before = (context, total, kinds)
-                continue
+    def __init__(self, grams: DataFrame):
+        self.nodes: dict[int, DataFrame] = {}
+        self.contexts: dict[int, DataFrame] = {}
+        context = Window.partitionBy(F.shiftright("key", 8))
+        for size in range(ORDER, 0, -1):
+            if size < ORDER:
+                grams = self.nodes[size + 1].groupBy(_last(F.col("key"), size).alias("key")).agg(F.sum("n").alias("n"))
+            self.nodes[size] = saved(grams.select(
+                "key", "n", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds")), "grams")
+        for size in range(ORDER, 1, -1):
+            shorter = self.nodes[size - 1].select(
+                F.col("key").alias("suffix"), F.col("n").alias("n_suffix"), F.col("total").alias("all"), F.col("kinds").alias("all_kinds"))
             # What is left one context shorter, once this context's symbols are excluded.
-            suffix = np.searchsorted(levels[size - 1][0], grams & np.uint64((1 << 8 * (size - 1)) - 1))
-            parent = np.searchsorted(before[0], context & np.uint64((1 << 8 * (size - 2)) - 1))
-            left = before[1][parent] - np.bincount(at, levels[size - 1][1][suffix])
-            kinds_left = before[2][parent] - kinds
-            some = kinds_left > 0
-            below = np.log10(np.where(some, left, 1))
-            contexts.append(self._key(context, size - 1))
-            leaves.append(np.log10(total))
-            costs.append(np.stack([np.log10(DISCOUNT * kinds / total), below,
-                                   np.where(some, np.log10(DISCOUNT * np.maximum(kinds_left, 1)) - below, 0.0)]))
-            before = (context, total, kinds)
-        # A node's value is the log of its count; for the deepest ones, of its probability.
-        deepest = np.unique(levels[ORDER][0] >> np.uint64(8), return_inverse=True)[1]
-        logs[-1] = logs[-1] - leaves[-1][deepest]
-        self.nodes = _HashTable(np.concatenate(nodes), np.concatenate(logs)[None])
-        self.contexts = _HashTable(np.concatenate(contexts), np.concatenate(
-            [np.concatenate(leaves)[None], np.concatenate(costs, axis=1)]))
-
-    @staticmethod
-    def _key(grams: np.ndarray, size: int) -> np.ndarray:
-        return grams | np.uint64(size << 56)
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each packed symbol after its context."""
-        if not self.known:
-            return np.full(len(grams), -np.log10(_SYMBOLS))
-        found, out = self.nodes.find(self._key(grams, ORDER))
-        out = np.where(found, out[0], 0.0).astype(np.float64)
-        open_ = np.flatnonzero(~found)
-        grams = grams[open_]
-        cost = np.zeros(len(grams))
-        # Denominator after exclusion, and whether a longer context has excluded symbols.
-        below, escape, excluded = np.zeros(len(grams)), np.zeros(len(grams)), np.zeros(len(grams), bool)
+            left = (self.nodes[size].withColumn("suffix", _last(F.col("key"), size - 1)).join(shorter, "suffix")
+                    .groupBy(F.shiftright("key", 8).alias("context"))
+                    .agg(F.first("total").alias("total"), F.first("kinds").alias("kinds"),
+                         (F.first("all") - F.sum("n_suffix")).alias("left"), (F.first("all_kinds") - F.first("kinds")).alias("kinds_left")))
+            some = F.col("kinds_left") > 0
+            self.contexts[size] = saved(left.select(
+                "context", F.log10("total").alias("of"), F.log10(DISCOUNT * F.col("kinds") / F.col("total")).alias("first_escape"),
+                F.when(some, F.log10("left")).otherwise(0.0).alias("next_of"),
+                F.when(some, F.log10(DISCOUNT * F.col("kinds_left") / F.col("left"))).otherwise(0.0).alias("next_escape")), "contexts")
+        whole = self.nodes[1].agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
+        self.unseen = -float(np.log10(max(_SYMBOLS - whole.kinds, 1)))
+        self.contexts[1] = grams.sparkSession.createDataFrame(
+            [(0, float(np.log10(whole.n)), float(np.log10(DISCOUNT * whole.kinds / whole.n)), 0.0, 0.0)] if whole.n else [],
+            self.contexts[2].schema)
+
+    def known(self) -> DataFrame:
+        """Log10 probability (``log``) of the symbol of every gram of full length, with its count."""
+        return self.nodes[ORDER].select("key", "n", (F.log10(F.col("n") - DISCOUNT) - F.log10("total")).alias("log"))
+
+    def score(self, asked: DataFrame) -> DataFrame:
+        """Log10 probability (``log``) of the symbol after its context for distinct packed grams (``key``)."""
+        found = saved(asked.join(self.known().drop("n"), "key", "left"), "asked")
+        none = F.lit(None).cast("double")
+        open_ = found.where("log IS NULL").select(
+            "key", none.alias("log"), F.lit(0.0).alias("cost"), none.alias("below"), none.alias("escape"))
         for size in range(ORDER, 0, -1):
-            here = grams & np.uint64((1 << 8 * size) - 1)
+            nodes = self.nodes[size].select(F.col("key").alias("node"), "n")
+            contexts = self.contexts[size]
+            if size <= 3:  # bounded by the alphabet, and a few of them are in most grams
+                nodes, contexts = F.broadcast(nodes), F.broadcast(contexts)
+            exists = F.col("of").isNotNull()
+            open_ = open_.withColumn("context", _last(F.shiftright("key", 8), size - 1)).join(contexts, "context", "left")
             if size < ORDER:
-                known, n = self.nodes.find(self._key(here, size))
+                open_ = open_.withColumn("node", _last(F.col("key"), size)).join(nodes, "node", "left")
             else:
-                known, n = np.zeros(len(here), bool), np.zeros((1, len(here)))
-            if size > 1:
-                exists, context = self.contexts.find(self._key(here >> np.uint64(8), size - 1))
-            else:
-                exists = np.ones(len(here), bool)
-                context = np.array([self.total, self.first_escape, 0.0, 0.0])[:, None].repeat(len(here), 1)
-            done = known & exists
-            out[open_[done]] = (cost + n[0] - np.where(excluded, below, context[0]))[done]
-            cost = cost + np.where(exists, np.where(excluded, escape, context[1]), 0.0)
-            below, escape = np.where(exists, context[2], below), np.where(exists, context[3], escape)
-            excluded = excluded | exists
-            open_, grams, cost, below, escape, excluded = (x[~done] for x in (open_, grams, cost, below, escape, excluded))
-        out[open_] = cost + self.unseen
-        return out
+                open_ = open_.withColumn("n", F.lit(None).cast("long"))
+            open_ = open_.select(
+                "key", F.coalesce("log", F.col("cost") + F.log10(F.col("n") - DISCOUNT) - F.coalesce("below", "of")).alias("log"),
+                (F.col("cost") + F.when(exists, F.coalesce("escape", "first_escape")).otherwise(0.0)).alias("cost"),
+                F.when(exists, F.col("next_of")).otherwise(F.col("below")).alias("below"),
+                F.when(exists, F.col("next_escape")).otherwise(F.col("escape")).alias("escape"))
+        return found.where("log IS NOT NULL").union(
+            open_.select("key", F.coalesce("log", F.col("cost") + self.unseen).alias("log")))
 
 
 class _HashTable:
-    """Open addressing over 64-bit keys, with vectorised lookups."""
+    """Open addressing over 64-bit keys other than 0, with vectorised lookups."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.bits = np.uint64(64 - max(4, (len(keys) * 5 // 4).bit_length()))
         size = 1 << (64 - int(self.bits))
-        self.keys, self.values = np.zeros(size, np.uint64), np.zeros((len(values), size), np.float32)
+        self.keys, self.values = np.zeros(size, np.uint64), np.zeros(size, np.float32)
         at, left = self._home(keys), np.arange(len(keys))
         while len(left):
             free = left[self.keys[at[left]] == 0]
             self.keys[at[free]] = keys[free]  # the last writer of a slot keeps it
             won = free[self.keys[at[free]] == keys[free]]
-            self.values[:, at[won]] = values[:, won]
+            self.values[at[won]] = values[won]
             left = np.setdiff1d(left, won, assume_unique=True)
             at[left] = (at[left] + 1) & (size - 1)
 
@@ -214,11 +203,11 @@ class _HashTable:
             there = self.keys[at[open_]]
             found[open_] = there == keys[open_]
             open_ = open_[(there != keys[open_]) & (there != 0)]
-        return found, self.values[:, at]
+        return found, self.values[at]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and counts of all rows from the lowest power of two on that leaves at most ``limit`` rows."""
+def _most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and values of all rows from the lowest power of two on that leaves at most ``limit`` rows."""
     level = F.floor(F.log2("n")).cast("int")
     least, rows = 0, 0
     for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
@@ -226,10 +215,16 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         if rows > limit:
             least = row.level + 1
             break
-    found = counts.where(level >= least).select("key", "n").toArrow()
-    keys, n = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    found = counts.where(level >= least).select("key", F.col(value).alias("value")).toArrow()
+    keys, values = found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], values[order]
+
+
+def _others(keys: np.ndarray, known: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The keys of each text that are not known."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known))[first].astype(np.int32)),
+                                    pa.array(keys[~known].view(np.int64)))
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -244,36 +239,39 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = saved(count_training(training), "counts")
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     grams = counts.where(F.col("kind") == _GRAM).select("key", "n")
-    shorter = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (ORDER - 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     common, times = _most_frequent(words, COMMON_WORDS)
-    model = spark.sparkContext.broadcast((
-        ContextTrie(_most_frequent(grams, MAX_NODES), _most_frequent(shorter, MAX_NODES)), common, np.log10(times + 0.1)))
+    tables = ContextTables(grams)
+    keys, values = _most_frequent(tables.known(), COMMON_GRAMS, "log")
+    model = spark.sparkContext.broadcast((_HashTable(keys + np.uint64(1), values), common, np.log10(times + 0.1)))
 
     def score(texts: pa.Array) -> list:
-        trie, common, logs = model.value
+        table, common, logs = model.value
         found, first = _words(texts)
         at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
         known = common[at] == found if len(common) else np.zeros(len(found), bool)
         sums = np.add.reduceat(np.where(known, logs[at], 0.0) if len(common) else np.zeros(len(found)), first[:-1])
-        rare = np.append(0, np.cumsum(~known))[first]
         symbols, start = _grams(texts)
+        held, values = table.find(symbols + np.uint64(1))
         return [np.diff(first), np.add.reduceat(known.astype(np.int64), first[:-1]), sums,
-                np.add.reduceat(trie.score(symbols), start[:-1]),
-                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(found[~known].view(np.int64)))]
+                np.add.reduceat(np.where(held, values, 0.0).astype(np.float64), start[:-1]),
+                _others(found, known, first), _others(symbols, held, start)]
 
     scored = saved(add_text_columns(
         documents.withColumn("__row", F.monotonically_increasing_id()), "text",
-        "n_tokens long, n_known long, base_score double, score double, __rare array<long>", score, drop_text=True,
-        block_bytes=_BLOCK), "scores")
-    rare = (scored.select("__row", F.explode("__rare").alias("key")).join(words, "key", "left").groupBy("__row").agg(
+        "n_tokens long, n_known long, base_score double, score double, __words array<long>, __grams array<long>", score,
+        drop_text=True, block_bytes=_BLOCK), "scores")
+    rare = (scored.select("__row", F.explode("__words").alias("key")).join(words, "key", "left").groupBy("__row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("__sum"), F.count("n").alias("__known")))
+    asked = scored.select("__row", F.explode("__grams").alias("key"))
+    others = asked.join(tables.score(asked.select("key").distinct()), "key").groupBy("__row").agg(F.sum("log").alias("__log"))
     norm = float(np.log10(totals.tokens + 0.1 * (totals.distinct + 1)))
-    return (scored.drop("__rare").join(rare, "__row", "left")
+    return (scored.drop("__words", "__grams").join(rare, "__row", "left").join(others, "__row", "left")
             .withColumn("n_known", F.col("n_known") + F.coalesce("__known", F.lit(0)))
             .withColumn("train_tokens", F.lit(totals.tokens).cast("long"))
             .withColumn("base_score", F.col("base_score") + F.coalesce("__sum", F.lit(0.0)) - F.col("n_tokens") * norm)
-            .drop("__row", "__sum", "__known"))
+            .withColumn("score", F.col("score") + F.coalesce("__log", F.lit(0.0)))
+            .drop("__row", "__sum", "__known", "__log"))
 
 
 def text_probability_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,14 +45,48 @@ def test_odd_vectors_take_no_part(spark):
     assert _search(spark, []) == []
 
 
-def test_symbol_probabilities_sum_to_one():
+def test_symbol_probabilities_sum_to_one(spark):
     grams, _ = compression._grams(pa.array([prose(i, 200) for i in range(20)]))
     keys, counts = np.unique(grams, return_counts=True)
-    shorter, at = np.unique(keys & np.uint64((1 << 8 * (compression.ORDER - 1)) - 1), return_inverse=True)
-    trie = compression.ContextTrie((keys, counts), (shorter, np.bincount(at, counts).astype(int)))
-    for context in [*(grams[::900] >> np.uint64(8)), np.uint64(12345678), np.uint64(0)]:
-        symbols = (np.uint64(context) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-        assert abs((10 ** trie.score(symbols)).sum() - 1) < 1e-4
+    tables = compression.ContextTables(spark.createDataFrame(list(zip(keys.tolist(), counts.tolist())), "key long, n long"))
+    contexts = sorted({int(c) for c in [*(grams[::900] >> np.uint64(8)), 12345678, 0]})
+    asked = spark.createDataFrame([((c << 8) | s,) for c in contexts for s in range(256)], "key long")
+    sums = Counter()
+    for row in tables.score(asked).collect():
+        sums[row.key >> 8] += 10 ** row.log
+    assert sorted(sums) == contexts and all(abs(total - 1) < 1e-4 for total in sums.values())
+
+
+def _matching(training, text):
+    """Log probability of a text by direct counts of what follows every context."""
+    order, after = compression.ORDER, {}
+    ended = [b"\xff" * (order - 1) + t.lower().encode() + b"\xff" for t in (*training, text)]
+    for t in ended[:-1]:
+        for i in range(order - 1, len(t)):
+            for size in range(order):
+                after.setdefault(t[i - size:i], Counter())[t[i]] += 1
+    total = 0.0
+    for i in range(order - 1, len(ended[-1])):
+        ruled_out = set()
+        for size in range(order - 1, -1, -1):
+            left = {s: n for s, n in after.get(ended[-1][i - size:i], {}).items() if s not in ruled_out}
+            if ended[-1][i] in left:
+                total += math.log10((left[ended[-1][i]] - compression.DISCOUNT) / sum(left.values()))
+                break
+            if left:
+                total += math.log10(compression.DISCOUNT * len(left) / sum(left.values()))
+                ruled_out |= set(left)
+        else:
+            total -= math.log10(256 - len(ruled_out))
+    return total
+
+
+def test_rare_contexts_count_like_common_ones(spark, monkeypatch):
+    monkeypatch.setattr(compression, "COMMON_GRAMS", 50)  # the other grams go through the join
+    training = {i: _coined(i, 60)[0] for i in range(20)}
+    fresh = {0: training[0], 100: _coined(900, 60)[0], 101: "Kalo é zzz", 102: ""}
+    for row in compression.score_texts(documents(spark, fresh), documents(spark, training)).collect():
+        assert abs(row.score - _matching(training.values(), fresh[row.doc_id])) < 1e-3
 
 
 def _coined(seed, n):
