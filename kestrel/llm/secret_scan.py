@@ -1,8 +1,9 @@
 """Secret scans: fixed patterns, and a battery of randomness tests for the rest.
 
 Three patterns find assignments to secret-like names, access keys and long hex
-strings. Every other long run of encoding characters is tested: it is reported
-if it looks like uniform draws from its encoding's alphabet (chi-squared,
+strings. Every other long run of encoding characters is tested, as are its parts
+between separators, since a name or a path often stands right before a secret.
+The longest ones that pass are reported: a string passes if it looks like uniform draws from its encoding's alphabet (chi-squared,
 runs and serial-correlation tests all pass) and unlike written words (it
 changes between lower case, upper case and digits too often). The second
 question is put to all candidates of a document at once, and answered under a
@@ -39,9 +40,12 @@ _ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]+")
 _ENCODINGS = (b"0123456789abcdef", b"0123456789ABCDEF", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+              b"0123456789abcdefghijklmnopqrstuvwxyz", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
               b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
               b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/",
               b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-_")
+# What can be a string of its own within a run: either pair of signs may belong to the encoding or separate.
+_PARTS = [re.compile(p) for p in (rb"[^=]+", rb"[^=/+]+", rb"[^=_-]+", rb"[^=/+_-]+")]
 
 # Encoding characters are 1, all others 0.
 _ENCODED = np.zeros(256, np.uint8)
@@ -107,6 +111,13 @@ def discoveries(tests: list[tuple[float, int]]) -> list[bool]:
     return [p <= limit and limit > 0 for p in weighted]
 
 
+def _parts(run: bytes) -> set[tuple[int, int]]:
+    """Start and end of all parts of a run that are long enough to test; padding belongs to the last one."""
+    unpadded = len(run.rstrip(b"="))
+    spans = {(m.start(), len(run) if m.end() == unpadded else m.end()) for p in _PARTS for m in p.finditer(run, 0, unpadded)}
+    return {(s, e) for s, e in spans if e - s >= MIN_RANDOM}
+
+
 def scan(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
     """For each text, its (start, kind index, end) spans in bytes, sorted."""
     data, offsets = text_bytes(texts)
@@ -128,12 +139,16 @@ def scan(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         fixed = [(at + m.start(), 1, at + m.end()) for m in _ACCESS.finditer(run) if m.end() - m.start() >= 20]
         fixed += [(at + m.start(), 2, at + m.end()) for m in _HEX.finditer(run) if m.end() - m.start() >= 24]
         found[i] += fixed
-        switched = int(changes[end - 1] - changes[start])
-        if not fixed and switched > 2 and not any(s < at + len(run) and at < e for s, _, e in found[i]):
-            tests.setdefault(i, []).append((written_probability(switched, len(run)), len(run), at, start))
+        if changes[end - 1] - changes[start] <= 2:
+            continue
+        for s, e in sorted(_parts(run)):
+            switched = int(changes[start + e - 1] - changes[start + s])
+            if switched > 2 and not any(b < at + e and at + s < c for b, _, c in found[i]):
+                tests.setdefault(i, []).append((written_probability(switched, e - s), e - s, at + s, start + s))
     for i, candidates in tests.items():
-        for (_, n, at, start), new in zip(candidates, discoveries([c[:2] for c in candidates])):
-            if new and looks_uniform(data[start:start + n].tobytes()):
+        new = [c[1:] for c, new in zip(candidates, discoveries([c[:2] for c in candidates])) if new]
+        for n, at, start in sorted(new, key=lambda c: (-c[0], c[1])):
+            if not any(b < at + n and at < c for b, _, c in found[i]) and looks_uniform(data[start:start + n].tobytes()):
                 found[i].append((at, 3, at + n))
     return [sorted(spans) for spans in found]
 

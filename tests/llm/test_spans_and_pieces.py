@@ -50,6 +50,23 @@ def test_masks_replace_secrets_and_leave_other_texts_alone(spark):
     assert by_id[20] == "é 😀 [SECRET]\" and [SECRET], then" and by_id[23] == "value [SECRET] here"
 
 
+def test_random_strings_are_found_behind_names_and_in_paths(spark):
+    chosen = random.Random(11)  # made-up tokens, not real ones
+    url_safe, plain = ("".join(chosen.choices(string.ascii_letters + string.digits + signs, k=44)) for signs in ("-_", "+/"))
+    lower, upper = ("".join(chosen.choices(letters + string.digits, k=100)) for letters in (string.ascii_lowercase, string.ascii_uppercase))
+    texts = {1: (f"client_id={MIXED} x", "client_id=[SECRET] x"), 2: (f"https://a.example/b?sig={MIXED}&v=1", "https://a.example/b?sig=[SECRET]&v=1"),
+             3: (f"https://a.example/reset/{url_safe}?v=1", "https://a.example/reset/[SECRET]?v=1"), 4: (f"sig={plain}== x", "sig=[SECRET] x"),
+             5: (f"see {lower} x", "see [SECRET] x"), 6: (f"see {upper} x", "see [SECRET] x"), 7: (f"id={MIXED}={HEX}", "id=[SECRET]=[SECRET]")}
+    masked = secret_scan.mask_secrets(documents(spark, {i: t for i, (t, _) in texts.items()})).collect()
+    assert {r.doc_id: r.text for r in masked} == {i: want for i, (_, want) in texts.items()}
+
+
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_uniform_strings_of_one_case_pass_the_battery(letters):
+    chosen = random.Random(7)
+    assert sum(secret_scan.looks_uniform("".join(chosen.choices(letters + string.digits, k=64)).encode()) for _ in range(200)) >= 190
+
+
 def _card(text):
     digits = [int(c) for c in text if c.isdigit()][::-1]
     return 13 <= len(digits) <= 19 and sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
