@@ -203,9 +203,17 @@ def _family_links(documents: DataFrame, members: DataFrame, size: int, percent:
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of every similarity class; rows without an id stay."""
-    extra = jaccard_classes(documents, size, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti")
+    """Keep one row of every similarity class, with the smallest id in it; ids may repeat or be null.
+
+    Rows without words are classes of their own.
+    """
+    # Written once, so that a row has the same key in every later read.
+    rows = saved(documents.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    linked = jaccard_classes(rows.select(F.col("__row").alias("doc_id"), "text"), size, percent).where("n_links > 0").select(
+        F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(linked, "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    return rows.join(linked.join(first, "__row", "left_anti"), "__row", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def similarity_classes_job(spark: SparkSession, root: str) -> DataFrame:

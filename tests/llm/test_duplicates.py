@@ -52,11 +52,18 @@ def test_classes_match_brute_force(spark, monkeypatch):
 def test_one_document_of_each_class_stays(spark):
     rows = odd_texts() + [(20, prose(2, 60) + " extra"), (21, prose(4, 60))]
     kept = jaccard.keep_one_of_each(documents(spark, rows)).collect()
-    # Document 8 comes twice and 20 nearly repeats it; rows without an id, text or words stay.
-    assert sorted(r.doc_id or 0 for r in kept) == sorted(i or 0 for i, _ in rows if i != 20)
+    # Document 8 comes twice and 20 nearly repeats it, so one row stays; rows without text or words all stay.
+    assert sorted(r.doc_id or 0 for r in kept) == sorted({i or 0 for i, _ in rows if i != 20})
     assert jaccard.keep_one_of_each(documents(spark, [])).count() == 0
 
 
+def test_rows_are_told_apart_without_their_ids(spark):
+    copied, unique = prose(2, 60), prose(4, 60)
+    rows = [(None, copied), (3, copied), (5, copied), (5, unique), (None, prose(6, 60)), (None, prose(6, 60)), (7, None), (7, None)]
+    kept = [(r.doc_id, r.text) for r in jaccard.keep_one_of_each(documents(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(3, copied), (5, unique), (None, prose(6, 60)), (7, None), (7, None)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
