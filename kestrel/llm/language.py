@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import LOWER, add_text_columns, span_hashes, text_bytes, token_spans
+from kestrel.llm.components import saved
 from kestrel.llm.quality import id_fold
 from kestrel.session import read_table
 
@@ -141,16 +142,22 @@ def _sections(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit_language(documents: DataFrame) -> ByteNetwork | None:
     """Learn from documents with ``text`` and ``lang``; null languages are passed over.
 
-    At most ``MAX_DOCUMENTS`` texts of each language are used, chosen by a hash
-    of the text. Returns None if there is nothing to learn from.
+    The first ``MAX_DOCUMENTS`` distinct texts of each language by a hash of the
+    text are used. Returns None if there is nothing to learn from.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
-    shares = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    # A threshold on the hash leaves about the wanted number of texts without a sort.
-    share = F.create_map(*(F.lit(x) for lang, n in shares.items() for x in (lang, min(1.0, MAX_DOCUMENTS / n))))[F.col("lang")] \
-        if shares else F.lit(0.0)
-    rows = known.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000).orderBy("lang", "h").collect() if shares else []
-    random, languages = np.random.default_rng(4), sorted(shares)
+    distinct = saved(known.select("lang", "h").distinct(), "texts")
+    texts = {r.lang: r["count"] for r in distinct.groupBy("lang").count().collect()}
+    if not texts:
+        return None
+    # A threshold that some four times the wanted number pass leaves little to sort.
+    share = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, 4 * MAX_DOCUMENTS / n))))[F.col("lang")]
+    place = F.pmod("h", F.lit(1_000_000))
+    first = (distinct.where(place < share * 1_000_000)
+             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(place, "h")))
+             .where(F.col("rank") <= MAX_DOCUMENTS).drop("rank"))
+    rows = known.join(F.broadcast(first), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text")).orderBy("lang", "h").collect()
+    random, languages = np.random.default_rng(4), sorted(texts)
     words, labels = [], []
     for label, lang in enumerate(languages):
         data, offsets = text_bytes(pa.array([r.text for r in rows if r.lang == lang], pa.string()))

@@ -80,3 +80,14 @@ def test_language_is_told_on_held_out_texts_and_unknown_without_letters(spark):
     assert odd[6].lang_pred in langs and odd[7].lang_pred in langs
     nothing = language.fit_language(spark.createDataFrame([], "lang string, text string"))
     assert language.predict_language(fresh, nothing).first().lang_pred == "und"
+
+
+def test_every_language_is_learned_from_a_bounded_number_of_distinct_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "MAX_DOCUMENTS", 3)
+    monkeypatch.setattr(language, "TRAINING_WORDS", 1_000_000)
+    monkeypatch.setattr(language, "train_network", lambda words, labels, languages: learned.append((labels, languages)))
+    rows = [(prose(i % 5, 20, lang), lang) for lang in ("de", "en") for i in range(3000)]
+    language.fit_language(spark.createDataFrame(rows, "text string, lang string"))
+    (labels, languages), = learned
+    assert languages == ["de", "en"] and [sum(labels == i) for i in (0, 1)] == [60, 60]
