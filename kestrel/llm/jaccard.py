@@ -54,15 +54,24 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(offsets)))
 
 
+def digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two digests of each set; empty sets have 0."""
+    full = np.flatnonzero(np.diff(offsets))
+    out = np.zeros((2, len(offsets) - 1), np.uint64)
+    if len(full):
+        at = offsets[:-1][full]
+        out[0, full] = np.add.reduceat(mix(hashes), at)
+        out[1, full] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), at)
+    return out
+
+
 def signatures(hashes: np.ndarray, offsets: np.ndarray, bands: int) -> list:
     """Per set: its size, two digests, and one key per band of min-hashes."""
     counts = np.diff(offsets)
     full = np.flatnonzero(counts)
-    digests, keys = np.zeros((2, len(counts)), np.uint64), np.zeros((len(counts), bands), np.uint64)
+    (d1, d2), keys = digests(hashes, offsets), np.zeros((len(counts), bands), np.uint64)
     if len(full):
         at = offsets[:-1][full]
-        digests[0, full] = np.add.reduceat(mix(hashes), at)
-        digests[1, full] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), at)
         low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
         constants = np.random.default_rng(5).integers(0, 1 << 32, (bands * BAND_ROWS, 2), np.uint32)
         for band in range(bands):
@@ -74,7 +83,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, bands: int) -> list:
     present = np.where(counts > 0, bands, 0)
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(present)).astype(np.int32)),
                                      pa.array(keys[full].ravel().view(np.int64)))
-    return [counts, digests[0].view(np.int64), digests[1].view(np.int64), lists]
+    return [counts, d1.view(np.int64), d2.view(np.int64), lists]
 
 
 def link_block(sets: list[np.ndarray], weights: np.ndarray, cross: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,14 +167,14 @@ def jaccard_classes(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     heads = keys.groupBy("band", "key").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1")
     near = keys.join(heads, ["band", "key"]).where("rep <> head").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     families = connected_components(near).select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    members = saved(families.join(classes.select("rep", "copies", "n_shingles"), "rep"), "families")
+    members = saved(families.join(classes.select("rep", "copies", "n_shingles", "d1", "d2"), "rep"), "families")
 
     found = saved(_family_links(documents, members, size, percent), "found")
     roots = connected_components(found.where("rep <> label").select(F.col("rep").alias("a"), F.col("label").alias("b")))
-    links = found.groupBy("rep").agg(F.sum("links").alias("links"))
+    links = found.groupBy("rep", "d1", "d2").agg(F.sum("links").alias("links"))
     resolved = (classes.select("n_shingles", "d1", "d2", "rep", "copies")
-                .join(roots.withColumnRenamed("node", "rep"), "rep", "left").join(links, "rep", "left")
-                .select("n_shingles", "d1", "d2", F.coalesce("component", "rep").alias("component_id"),
+                .join(roots.withColumnRenamed("node", "rep"), "rep", "left").join(links, ["rep", "d1", "d2"], "left")
+                .select("n_shingles", "d1", "d2", F.coalesce(F.when(F.col("links") > 0, F.col("component")), "rep").alias("component_id"),
                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return signed.drop("bands").join(resolved, ["n_shingles", "d1", "d2"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -180,16 +189,18 @@ def _family_links(documents: DataFrame, members: DataFrame, size: int, percent:
 
     def pack(texts: pa.Array) -> list:
         hashes, offsets = shingle_sets(texts, size)
-        return [pa.array([hashes[s:e].tobytes() for s, e in zip(offsets[:-1], offsets[1:])], pa.binary())]
+        return [pa.array([hashes[s:e].tobytes() for s, e in zip(offsets[:-1], offsets[1:])], pa.binary()),
+                *digests(hashes, offsets).view(np.int64)]
 
     few = members.count() <= MAX_BROADCAST
     texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(
         F.broadcast(placed) if few else placed, "rep")
-    packed = add_text_columns(texts, "text", "tokens binary", pack, drop_text=True)
+    # An id can come with several texts; only the one that belongs to the family has its digests.
+    packed = add_text_columns(texts, "text", "tokens binary, t1 long, t2 long", pack, drop_text=True).where("t1 = d1 AND t2 = d2")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = packed.select("*", other).select(
         "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-        "block", "rep", "copies", "tokens")
+        "block", "rep", "d1", "d2", "copies", "tokens")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["rep", "tokens"]).sort_values("rep")
@@ -197,9 +208,9 @@ def _family_links(documents: DataFrame, members: DataFrame, size: int, percent:
         labels, links = link_block([np.frombuffer(t, np.uint64) for t in rows["tokens"]],
                                    rows["copies"].to_numpy(), cross, percent)
         reps = rows["rep"].to_numpy()
-        return pd.DataFrame({"rep": reps, "label": reps[labels], "links": links.astype(np.int64)})
+        return pd.DataFrame({"rep": reps, "d1": rows["d1"].to_numpy(), "d2": rows["d2"].to_numpy(), "label": reps[labels], "links": links.astype(np.int64)})
 
-    return tasks.groupBy("family", "one", "two").applyInPandas(link, "rep long, label long, links long")
+    return tasks.groupBy("family", "one", "two").applyInPandas(link, "rep long, d1 long, d2 long, label long, links long")
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -49,6 +49,13 @@ def test_classes_match_brute_force(spark, monkeypatch):
     _check(spark, texts, 5, 80)
 
 
+def test_an_id_with_a_family_text_and_others(spark):
+    rows = [(1, prose(2, 60)), (2, prose(2, 60) + " extra"), (1, None), (2, " "), (2, prose(4, 70))]
+    found = jaccard.jaccard_classes(documents(spark, rows), 5, 80).collect()
+    want = [(len(_shingles(text, 5)), i, component, links) for (i, text), component, links in zip(rows, (1, 1, 1, 2, 2), (1, 1, 0, 0, 0))]
+    assert sorted((r.n_shingles, r.doc_id, r.component_id, r.n_links) for r in found) == sorted(want)
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = odd_texts() + [(20, prose(2, 60) + " extra"), (21, prose(4, 60))]
     kept = jaccard.keep_one_of_each(documents(spark, rows)).collect()
