@@ -118,10 +118,11 @@ class PieceModel:
         return pa.array([(data[s:e][skip:] if data[s:s + 1] == b" " else data[s:e]).decode(errors="replace")
                          for s, e in zip(ends[offsets[:-1]].tolist(), ends[offsets[1:]].tolist())], pa.string())
 
-    def verify(self, text: str, ids: np.ndarray) -> None:
-        """Raise an error unless the sentencepiece library gives the same ids."""
-        if self.original.encode(text, num_threads=1) != ids.tolist():
-            raise ValueError("the rebuilt tokenizer differs from the sentencepiece library on a text")
+    def verify(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Raise an error unless the sentencepiece library gives the same ids for every text."""
+        for text, start, end in zip(texts, offsets[:-1].tolist(), offsets[1:].tolist()):
+            if not np.array_equal(self.original.encode(text.as_py(), num_threads=1), ids[start:end]):
+                raise ValueError("the rebuilt tokenizer differs from the sentencepiece library on a text")
 
 
 def _merges(pieces: list) -> list[tuple[str, str]]:
@@ -157,7 +158,7 @@ def encode_texts(documents: DataFrame, model_path: str, drop_text: bool = False)
     def encode(texts: pa.Array) -> list:
         model = load_model(content, threads)
         ids, offsets = model.encode(texts)
-        model.verify(texts[0].as_py(), ids[:offsets[1]])
+        model.verify(texts, ids, offsets)
         restored = pc.equal(model.decode(ids, offsets), texts.cast(pa.string()))
         return [np.diff(offsets), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)), restored]
 

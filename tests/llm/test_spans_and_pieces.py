@@ -7,6 +7,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -112,6 +113,18 @@ def test_tokens_equal_the_reference_library_and_decode_to_the_text(spark):
     assert [r.doc_id for r in rows if not r.restored] == [22]
 
 
+def test_every_text_is_compared_with_the_reference_library():
+    with open(pieces.default_model(), "rb") as file:
+        model = pieces.load_model(file.read())
+    texts = pa.array([prose(1, 20), "", prose(2, 20)])
+    ids, offsets = model.encode(texts)
+    model.verify(texts, ids, offsets)
+    ids = ids.copy()
+    ids[-1] += 1  # a wrong id in the last text
+    with pytest.raises(ValueError):
+        model.verify(texts, ids, offsets)
+
+
 @pytest.mark.parametrize("length", [24, 40, 200])
 def test_uniform_strings_pass_the_battery_and_patterns_fail(length):
     chosen = random.Random(length)
