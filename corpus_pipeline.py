@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import saved
 from kestrel.llm.decontaminate import drop_contaminated
 from kestrel.llm.jaccard import keep_one_of_each
 from kestrel.llm.pieces import default_model, encode_texts
 from kestrel.llm.quality import fit_quality, score_quality, training_labels
 from kestrel.llm.secret_scan import mask_secrets
-from kestrel.session import read_table
+from kestrel.session import read_table, saved
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
