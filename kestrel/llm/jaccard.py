@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import LOWER, NOT_SPACE, add_text_columns, mix, shingle_hashes, span_hashes, text_bytes, token_spans
-from kestrel.llm.components import connected_components, saved
-from kestrel.session import read_table
+from kestrel.operators.components import connected_components
+from kestrel.session import read_table, saved
 
 #: Probability to overlook a pair exactly at the threshold.
 MISS = 1e-7

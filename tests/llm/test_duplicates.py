@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from kestrel.llm import decontaminate, jaccard
-from kestrel.llm.components import connected_components
+from kestrel.operators.components import connected_components
 from tests.llm.rows import documents, odd_texts, prose
 
 
