@@ -14,11 +14,10 @@ Scale notes. Parsing is row-local (array functions over the regex matches
 of one line, no shuffle). Repeated deliveries of the same line are removed
 with one shuffle on the line text where the result counts views (views,
 minutes, daily seconds); the per-minute distinct counts skip that shuffle,
-since a repeated line only repeats boxes already counted. The minute expansion is repartitioned
-once on ``(day, minute)``: every later aggregate groups by a superset of those
-keys and the ratings join is on exactly them, so the whole ratings plan runs
-on that single exchange. A hot box spreads over all of its minutes, and a
-minute holds at most one row per box and channel.
+since a repeated line only repeats boxes already counted. For these counts the
+views of a box and day come together first, one row each. Their minutes are
+expanded there and counted on each task, so no shuffle carries a row for each
+box and minute. A hot box spreads over its days.
 """
 
 from __future__ import annotations
@@ -130,27 +129,35 @@ def expand_minutes(views: DataFrame) -> DataFrame:
         F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
 
 
-def _box_minutes(views: DataFrame, key: str, reach_s: int) -> DataFrame:
-    """Distinct (key, day, minute, box) with a reach flag; repeats are first removed on each task."""
-    reached = (F.col("end_s") - F.col("start_s") > reach_s).cast("int")
-    expanded = views.select(
-        F.col(key), "day", "box_id", reached.alias("reached"),
-        F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
-    return expanded.groupBy(key, "day", "minute", "box_id").agg(F.max("reached").alias("reached"))
+def spans_by_box(views: DataFrame, *columns: Column | str) -> DataFrame:
+    """The spans of a box and day in one partition, one row each.
+
+    Minutes are expanded after this step: removing repeated ones then needs no
+    further shuffle, and counts are combined on each task before they move.
+    """
+    return views.select("box_id", "day", *columns, "start_s", "end_s").repartition("day", "box_id")
+
+
+def _minutes() -> Column:
+    return F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute")
 
 
 def concurrent_viewers(views: DataFrame) -> DataFrame:
     """Distinct boxes watching anything in each day and clock minute."""
-    expanded = views.select(
-        "day", "box_id", F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
-    return (expanded.distinct()
+    return (spans_by_box(views).select("box_id", "day", _minutes()).distinct()
             .groupBy("day", "minute").agg(F.count(F.lit(1)).alias("viewers")))
 
 
-def _audience_from_box_minutes(box_minutes: DataFrame, key: str) -> DataFrame:
-    return (box_minutes.groupBy(key, "day", "minute")
-            .agg(F.count(F.lit(1)).alias("viewers"),
-                 F.sum("reached").cast("long").alias("reached")))
+def _audience(spans: DataFrame, key: str) -> DataFrame:
+    """Viewers and reached boxes per ``key``, day and minute; ``spans`` come from ``spans_by_box``."""
+    box_minutes = spans.select("box_id", "day", key, "reached", _minutes()).groupBy(key, "day", "minute", "box_id").agg(
+        F.max("reached").alias("reached"))
+    return box_minutes.groupBy(key, "day", "minute").agg(
+        F.count(F.lit(1)).alias("viewers"), F.sum("reached").cast("long").alias("reached"))
+
+
+def _reached(reach_s: int) -> Column:
+    return (F.col("end_s") - F.col("start_s") > reach_s).cast("int").alias("reached")
 
 
 def audience(views: DataFrame, key: str = "channel", reach_s: int = REACH_SECONDS) -> DataFrame:
@@ -159,7 +166,7 @@ def audience(views: DataFrame, key: str = "channel", reach_s: int = REACH_SECOND
     ``reached`` counts boxes with a view of that key over ``reach_s`` seconds
     by the raw end minus start, so a view crossing midnight never reaches.
     """
-    return _audience_from_box_minutes(_box_minutes(views, key, reach_s), key)
+    return _audience(spans_by_box(views, key, _reached(reach_s)), key)
 
 
 def daily(views: DataFrame, key: str = "channel") -> DataFrame:
@@ -178,20 +185,11 @@ def ratings(views: DataFrame, key: str = "channel", universe: int = PANEL_SIZE,
     rating = viewers / universe, reach = reached / universe and share =
     viewers / all boxes watching that minute, each times 100.
     """
-    box_minutes = _box_minutes(views, key, reach_s).repartition("day", "minute")
-    # The concurrent count of a minute comes from the same exchange: each box
-    # is counted once per (day, minute) by its first key, then summed over the
-    # minute. Both windows are clustered by (day, minute) like the exchange,
-    # and the second reuses the first one's sort order.
-    per_box = Window.partitionBy("day", "minute", "box_id").orderBy(key)
-    per_minute = Window.partitionBy("day", "minute")
-    joined = (box_minutes
-              .withColumn("first", (F.row_number().over(per_box) == 1).cast("int"))
-              .withColumn("concurrent", F.sum("first").over(per_minute))
-              .groupBy(key, "day", "minute")
-              .agg(F.count(F.lit(1)).alias("viewers"),
-                   F.sum("reached").alias("reached"),
-                   F.max("concurrent").alias("concurrent")))
+    # Every span counts for its own key and, under a null key, for all of them together.
+    spans = spans_by_box(views, key, _reached(reach_s))
+    counts = _audience(spans.withColumn(key, F.explode(F.array(F.col(key), F.lit(None)))), key)
+    concurrent = F.max(F.when(F.col(key).isNull(), F.col("viewers"))).over(Window.partitionBy("day", "minute"))
+    joined = counts.withColumn("concurrent", concurrent).where(F.col(key).isNotNull())
     return joined.select(
         key, "day", "minute",
         (F.col("viewers") / F.lit(universe) * 100).alias("rating"),

@@ -11,15 +11,18 @@ anew in a fresh folder of the shared checkpoint area.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import new_work_dir, table_path
 from kestrel.streaming import jobs as S
+from kestrel.streaming.tables import MergedTable, run_merges
 
 
-def _stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
+    """Stream one table of a folder, stored as one file or as many."""
     path = table_path(root, name)
     # A stream takes a plain path for a folder; as a pattern it may be a single file, too.
     return S.stream_files(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema, **kw)
@@ -35,24 +38,27 @@ def stream_ingest(spark: SparkSession, source: DataFrame, work: str,
 
 def stream_ingest_files_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Viewing log files ingested as a stream into a sink table."""
-    return stream_ingest(spark, _stream(spark, root, "tv_logs"), work or new_work_dir(spark, "ingest"))
+    return stream_ingest(spark, stream_table(spark, root, "tv_logs"), work or new_work_dir(spark, "ingest"))
+
+
+def stream_merge(spark: SparkSession, source: DataFrame, merge: Callable[[DataFrame], DataFrame], work: str) -> DataFrame:
+    """Merge a stream into the table ``work/table``, batch by batch; returns the table."""
+    table = MergedTable(spark, os.path.join(work, "table"), source.schema, merge)
+    run_merges(source, table, os.path.join(work, "checkpoint")).awaitTermination()
+    return table.rows()
 
 
 def stream_word_count_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Cumulative token counts of the document stream, updated after each batch."""
-    work = work or new_work_dir(spark, "word-count")
-    docs = _stream(spark, root, "documents").select("text")
-    table = os.path.join(work, "counts")
-    S.run_upserts(S.word_counts(docs), table, os.path.join(work, "checkpoint")).awaitTermination()
-    latest = S.latest_rows(spark, table, "word")
-    return latest if latest is not None else spark.createDataFrame([], "word string, count long")
+    words = S.words(stream_table(spark, root, "documents"))
+    return stream_merge(spark, words, S.sum_words, work or new_work_dir(spark, "word-count"))
 
 
 def stream_batch_word_count_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Token counts of each micro-batch alone, one output folder per batch."""
     work = work or new_work_dir(spark, "batch-word-count")
     out = os.path.join(work, "out")
-    docs = _stream(spark, root, "documents").select("text")
+    docs = stream_table(spark, root, "documents").select("text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         S.batch_word_counts(batch, batch_id).write.mode("overwrite").parquet(
@@ -68,32 +74,28 @@ def stream_running_sum_job(spark: SparkSession, root: str, work: str | None = No
     """One global running total and row count of the event values."""
     work = work or new_work_dir(spark, "running-sum")
     out = os.path.join(work, "snapshot")
-    events = _stream(spark, root, "events")
+    events = stream_table(spark, root, "events")
     S.run_snapshot(S.running_sum(events), out, os.path.join(work, "checkpoint")).awaitTermination()
     return S.latest_snapshot(spark, out)
 
 
 def stream_latest_by_key_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Newest event per user (by time, id, value), sorted by user."""
-    work = work or new_work_dir(spark, "latest")
-    table = os.path.join(work, "latest")
-    events = _stream(spark, root, "events")
-    latest = S.latest_by_key(events, "user_id", ["ts", "event_id", "value"], ["event_type"])
-    S.run_upserts(latest, table, os.path.join(work, "checkpoint")).awaitTermination()
-    return S.latest_rows(spark, table, "user_id").select(
-        "user_id", "ts", "event_type", "value").orderBy("user_id")
+    events = stream_table(spark, root, "events").select("user_id", "ts", "event_id", "value", "event_type")
+    latest = stream_merge(spark, events, lambda rows: S.latest_by_key(rows, "user_id"), work or new_work_dir(spark, "latest"))
+    return latest.select("user_id", "ts", "event_type", "value").orderBy("user_id")
 
 
 def stream_union_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Viewing and access log lines fed into one consumer."""
-    tv = _stream(spark, root, "tv_logs").select(F.lit("tv").alias("source"), "file_name", "line")
-    acc = _stream(spark, root, "access_logs").select(F.lit("access").alias("source"), "file_name", "line")
+    tv = stream_table(spark, root, "tv_logs").select(F.lit("tv").alias("source"), "file_name", "line")
+    acc = stream_table(spark, root, "access_logs").select(F.lit("access").alias("source"), "file_name", "line")
     return stream_ingest(spark, tv.unionByName(acc), work or new_work_dir(spark, "union"))
 
 
 def stream_route_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Events routed by ``event_id % 2``, each route written to its own folder."""
-    events = _stream(spark, root, "events").select("event_id", (F.col("event_id") % 2).alias("route"))
+    events = stream_table(spark, root, "events").select("event_id", (F.col("event_id") % 2).alias("route"))
     out = stream_ingest(spark, events, work or new_work_dir(spark, "route"), partition_by=["route"])
     return out.select("event_id", F.col("route").cast("long"))
 
@@ -102,7 +104,7 @@ def stream_periodic_report_job(spark: SparkSession, root: str, work: str | None
     """Snapshot of rows and value total per event type, replaced on every trigger."""
     work = work or new_work_dir(spark, "report")
     out = os.path.join(work, "snapshot")
-    query = S.run_snapshot(S.type_report(_stream(spark, root, "events")), out,
+    query = S.run_snapshot(S.type_report(stream_table(spark, root, "events")), out,
                            os.path.join(work, "checkpoint"), every="5 seconds")
     query.processAllAvailable()
     query.stop()
@@ -113,7 +115,7 @@ def stream_reliable_sink_job(spark: SparkSession, root: str, work: str | None =
     """Every access line confirmed into the clean table or reported in the dead-letter table."""
     work = work or new_work_dir(spark, "reliable")
     sinks = {"clean": os.path.join(work, "clean"), "dead_letter": os.path.join(work, "dead_letter")}
-    lines = S.access_status(_stream(spark, root, "access_logs"))
+    lines = S.access_status(stream_table(spark, root, "access_logs"))
     S.run_per_batch(lines, sinks, os.path.join(work, "checkpoint"), S.split_by_status).awaitTermination()
     parts = [spark.read.schema("file_name string, line string, status string, batch int").parquet(p)
              for p in sinks.values()]
@@ -124,7 +126,7 @@ def stream_fan_out_job(spark: SparkSession, root: str, work: str | None = None)
     """Every incident delivered to both sinks 'a' and 'b'."""
     work = work or new_work_dir(spark, "fan-out")
     sinks = {"a": os.path.join(work, "a"), "b": os.path.join(work, "b")}
-    incidents = _stream(spark, root, "incidents").select("incident_id")
+    incidents = stream_table(spark, root, "incidents").select("incident_id")
     S.run_per_batch(incidents, sinks, os.path.join(work, "checkpoint"),
                     lambda b: {"a": b, "b": b}).awaitTermination()
     return (spark.read.parquet(sinks["a"]).select(F.lit("a").alias("sink"), "incident_id")

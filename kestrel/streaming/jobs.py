@@ -8,8 +8,8 @@ folder and writes to sinks that tolerate a replayed micro-batch:
   with overwrite, so a batch that runs again after a failure replaces its
   own output instead of adding to it;
 * aggregate snapshots are written to a folder per batch (complete mode), and
-  readers take the newest finished one, or each batch's changed rows are kept
-  per batch id and the newest row per key is read back (update mode).
+  readers take the newest finished one; tables with many keys are kept up to
+  date by merging (``kestrel.streaming.tables``).
 
 Progress is committed by Spark only after the batch function returns, so a
 row is reported either in its sink or, after a restart, processed again.
@@ -24,7 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kestrel.functions.text import whitespace_tokens
@@ -42,8 +42,9 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType | str, fmt
     return reader.load(folder)
 
 
-def _trigger(writer, every: str | None):
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start(writer: DataStreamWriter, every: str | None, out: str | None = None) -> StreamingQuery:
+    """Start a query that runs every so often, or once over all that has come."""
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start(out)
 
 
 def run_append(stream: DataFrame, out: str, checkpoint: str, every: str | None = None,
@@ -52,7 +53,7 @@ def run_append(stream: DataFrame, out: str, checkpoint: str, every: str | None =
     w = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return _trigger(w, every).start(out)
+    return start(w, every, out)
 
 
 def run_snapshot(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -69,13 +70,13 @@ def run_snapshot(stream: DataFrame, out: str, checkpoint: str, every: str | None
         batch.write.mode("overwrite").parquet(path)
         written.append(path)
         if len(written) > 2:
-            old, fs = _hadoop_path(batch.sparkSession, written.pop(0))
+            old, fs = hadoop_path(batch.sparkSession, written.pop(0))
             fs.delete(old, True)
     w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, every).start()
+    return start(w, every)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """A path and its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,39 +84,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest finished snapshot written by ``run_snapshot``."""
-    folder, fs = _hadoop_path(spark, out)
+    folder, fs = hadoop_path(spark, out)
     jvm = spark.sparkContext._jvm
     done = [int(f.getPath().getName().removeprefix("batch=")) for f in fs.listStatus(folder)
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
     return spark.read.parquet(os.path.join(out, f"batch={max(done)}"))
 
 
-def run_upserts(stream: DataFrame, table: str, checkpoint: str,
-                every: str | None = None) -> StreamingQuery:
-    """Keep the updated aggregate rows of every batch (update mode) in ``table``.
-
-    Batch ``n`` writes only the rows it changed, to ``table/batch=n`` with
-    overwrite, so writes grow with the changes rather than the state and a
-    replayed batch rewrites its own folder. ``latest_rows`` reads the
-    current value of every key.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
-    w = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, every).start()
-
-
-def latest_rows(spark: SparkSession, table: str, key: str) -> DataFrame | None:
-    """The newest row of every key in a table written by ``run_upserts``; None if empty."""
-    path, fs = _hadoop_path(spark, table)
-    if not fs.exists(path):
-        return None
-    rows = spark.read.parquet(table)
-    cols = [c for c in rows.columns if c not in (key, "batch")]
-    newest = F.max_by(F.struct(*cols), F.col("batch"))
-    return rows.groupBy(key).agg(newest.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
 def run_per_batch(stream: DataFrame, sinks: dict[str, str], checkpoint: str, split,
                   every: str | None = None) -> StreamingQuery:
     """Write every batch to several sinks, each under ``<sink>/batch=<id>``.
@@ -132,7 +107,7 @@ def run_per_batch(stream: DataFrame, sinks: dict[str, str], checkpoint: str, spl
         finally:
             batch.unpersist()
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, every).start()
+    return start(w, every)
 
 
 # ---------------------------------------------------------------- transformations
@@ -143,10 +118,14 @@ def map_values(messages: DataFrame) -> DataFrame:
     return messages.select("key", F.try_multiply(v, v).alias("squared"))
 
 
-def word_counts(lines: DataFrame, col: str = "text") -> DataFrame:
-    """Cumulative whitespace-token counts of a stream."""
-    return (lines.select(F.explode(whitespace_tokens(F.col(col))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+def words(lines: DataFrame, col: str = "text") -> DataFrame:
+    """One row per whitespace token, with a count of one."""
+    return lines.select(F.explode(whitespace_tokens(F.col(col))).alias("word"), F.lit(1).cast("long").alias("count"))
+
+
+def sum_words(rows: DataFrame) -> DataFrame:
+    """Counts per word; counts can be summed again."""
+    return rows.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def running_sum(numbers: DataFrame, value: str = "value") -> DataFrame:
@@ -154,12 +133,10 @@ def running_sum(numbers: DataFrame, value: str = "value") -> DataFrame:
     return numbers.agg(F.sum(value).alias("total"), F.count(F.lit(1)).alias("rows"))
 
 
-def latest_by_key(stream: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """Newest row per key by ``order`` (ties broken by the later order columns)."""
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in values]))
-    agg = stream.groupBy(key).agg(best.alias("b"))
-    cols = [F.col(f"b.{c}").alias(c) for c in order] + [F.col(f"b._v_{c}").alias(c) for c in values]
-    return agg.select(key, *cols)
+def latest_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """The greatest row per key by the order of the other columns, nulls lowest."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.max(F.struct(*others)).alias("latest")).select(key, "latest.*")
 
 
 def type_report(events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from kestrel.operators.spatial import corridor_pairs, radius_join
 from kestrel.plans import audience, patrol, sync, text
 from kestrel.sources import files
 from kestrel.streaming import jobs as S
+from kestrel.streaming.tables import MergedTable, run_merges
 
 
 def rows(df, *cols):
@@ -264,15 +265,16 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     def run():
         stream = S.stream_files(spark, src, schema)
         S.run_append(stream, os.path.join(work, "out"), os.path.join(work, "ck")).awaitTermination()
-        counts = S.word_counts(S.stream_files(spark, src, schema))
-        S.run_upserts(counts, os.path.join(work, "wc"), os.path.join(work, "ck2")).awaitTermination()
+        words = S.words(S.stream_files(spark, src, schema))
+        counts = MergedTable(spark, os.path.join(work, "wc"), words.schema, S.sum_words)
+        run_merges(words, counts, os.path.join(work, "ck2")).awaitTermination()
+        return counts.rows()
 
     run()
     run()
     spark.createDataFrame([(3, "b c"), (3, "b c")], schema).write.mode("append").parquet(src)
-    run()
+    wc = run()
     assert rows(spark.read.parquet(os.path.join(work, "out")), "id") == [(1,), (2,), (3,), (3,)]
-    wc = S.latest_rows(spark, os.path.join(work, "wc"), "word")
     assert rows(wc) == [("a", 1), ("b", 4), ("c", 2)]
 
 
