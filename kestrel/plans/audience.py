@@ -15,9 +15,10 @@ of one line, no shuffle). Repeated deliveries of the same line are removed
 with one shuffle on the line text where the result counts views (views,
 minutes, daily seconds); the per-minute distinct counts skip that shuffle,
 since a repeated line only repeats boxes already counted. For these counts the
-views of a box and day come together first, one row each. Their minutes are
-expanded there and counted on each task, so no shuffle carries a row for each
-box and minute. A hot box spreads over its days.
+views of a box and day come together first, one row each, and give up the
+minutes that an earlier view touched. What is left changes the number of viewers
+at two minutes only. These changes are summed, and no row for each box and minute
+is ever made. A hot box spreads over its days.
 """
 
 from __future__ import annotations
@@ -110,15 +111,19 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool
         "duration", F.when(F.col("end_s") < F.col("start_s"), duration + 86_400).otherwise(duration))
 
 
-def touched_minutes(start_s: Column, end_s: Column) -> Column:
-    """Array of clock minutes a span touches, both ends included.
+def first_minute(start_s: Column) -> Column:
+    """The clock minute in which a span starts."""
+    return F.floor(start_s / 60).cast("int")
 
-    When the end hour is before the start hour the span stops at 23:59; a
-    span whose last minute comes before its first touches none.
-    """
-    lo = F.floor(start_s / 60).cast("int")
-    hi = F.when(F.floor(end_s / 3600) < F.floor(start_s / 3600), F.lit(LAST_MINUTE)) \
-        .otherwise(F.floor(end_s / 60).cast("int"))
+
+def last_minute(start_s: Column, end_s: Column) -> Column:
+    """The last clock minute that a span touches: 23:59 when its end hour is before its start hour."""
+    return F.when(F.floor(end_s / 3600) < F.floor(start_s / 3600), F.lit(LAST_MINUTE)).otherwise(F.floor(end_s / 60).cast("int"))
+
+
+def touched_minutes(start_s: Column, end_s: Column) -> Column:
+    """Array of clock minutes a span touches, both ends included; none if its last minute comes before its first."""
+    lo, hi = first_minute(start_s), last_minute(start_s, end_s)
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
@@ -130,34 +135,54 @@ def expand_minutes(views: DataFrame) -> DataFrame:
 
 
 def spans_by_box(views: DataFrame, *columns: Column | str) -> DataFrame:
-    """The spans of a box and day in one partition, one row each.
+    """First and last minute (``lo``, ``hi``) of every view that touches one, with all of a box and day in one partition."""
+    lo, hi = first_minute(F.col("start_s")), last_minute(F.col("start_s"), F.col("end_s"))
+    return views.select("box_id", "day", *columns, lo.alias("lo"), hi.alias("hi")).where("lo <= hi").repartition("day", "box_id")
+
+
+def new_from(*keys: str, among: Column | None = None) -> Column:
+    """The first minute of a span that no earlier span of the same keys touches; beyond ``hi`` if there is none.
 
-    Minutes are expanded after this step: removing repeated ones then needs no
-    further shuffle, and counts are combined on each task before they move.
+    The minutes from there to ``hi`` are disjoint between spans, so they can be
+    counted without removing repeats. With ``among`` only such spans count as earlier.
     """
-    return views.select("box_id", "day", *columns, "start_s", "end_s").repartition("day", "box_id")
+    earlier = Window.partitionBy("day", "box_id", *keys).orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    hi = F.col("hi") if among is None else F.when(among, F.col("hi"))
+    return F.greatest("lo", F.max(hi).over(earlier) + 1)
 
 
-def _minutes() -> Column:
-    return F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute")
+def _per_minute(changes: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """Running counts for every minute, from rows that say by how much they change at a ``minute``."""
+    sums = changes.groupBy(*keys, "minute").agg(*(F.sum(c).alias(c) for c in counts))
+    order = Window.partitionBy(*keys).orderBy("minute")
+    steady = sums.select(*keys, "minute", F.lead("minute").over(order).alias("next"), *(F.sum(c).over(order).alias(c) for c in counts))
+    return steady.where(F.col(counts[0]) > 0).withColumn("minute", F.explode(F.sequence("minute", F.col("next") - 1))).drop("next")
 
 
 def concurrent_viewers(views: DataFrame) -> DataFrame:
     """Distinct boxes watching anything in each day and clock minute."""
-    return (spans_by_box(views).select("box_id", "day", _minutes()).distinct()
-            .groupBy("day", "minute").agg(F.count(F.lit(1)).alias("viewers")))
+    spans = spans_by_box(views).withColumn("new", new_from()).where("new <= hi")
+    changes = spans.select("day", F.inline(F.array(_change(F.col("new"), viewers=1), _change(F.col("hi") + 1, viewers=-1))))
+    return _per_minute(changes, ["day"], ["viewers"]).select("day", "minute", "viewers")
 
 
-def _audience(spans: DataFrame, key: str) -> DataFrame:
-    """Viewers and reached boxes per ``key``, day and minute; ``spans`` come from ``spans_by_box``."""
-    box_minutes = spans.select("box_id", "day", key, "reached", _minutes()).groupBy(key, "day", "minute", "box_id").agg(
-        F.max("reached").alias("reached"))
-    return box_minutes.groupBy(key, "day", "minute").agg(
-        F.count(F.lit(1)).alias("viewers"), F.sum("reached").cast("long").alias("reached"))
+def _change(minute: Column, **counts: int) -> Column:
+    return F.struct(minute.alias("minute"), *(F.lit(n).alias(c) for c, n in counts.items()))
 
 
-def _reached(reach_s: int) -> Column:
-    return (F.col("end_s") - F.col("start_s") > reach_s).cast("int").alias("reached")
+def _audience(views: DataFrame, key: str, reach_s: int, together: bool) -> DataFrame:
+    """Viewers and reached boxes per ``key``, day and minute; ``together`` adds all keys as one, under a null key."""
+    long = F.col("end_s") - F.col("start_s") > reach_s
+    spans = spans_by_box(views, key, long.alias("long")).select(
+        "day", key, "hi", new_from(key).alias("seen"), F.when(F.col("long"), new_from(key, among=F.col("long"))).alias("reached"),
+        *([new_from().alias("any")] if together else []))
+    counted = [("seen", F.col(key), (1, 0)), ("reached", F.col(key), (0, 1)), *([("any", F.lit(None), (1, 0))] if together else [])]
+    changes = F.flatten(F.array(*(
+        F.when(F.col(new) <= F.col("hi"), F.array(*(
+            F.struct(of.cast("string").alias(key), minute.alias("minute"), F.lit(sign * v).alias("viewers"), F.lit(sign * r).alias("reached"))
+            for minute, sign in ((F.col(new), 1), (F.col("hi") + 1, -1))))).otherwise(F.array())
+        for new, of, (v, r) in counted)))
+    return _per_minute(spans.select("day", F.inline(changes)), [key, "day"], ["viewers", "reached"])
 
 
 def audience(views: DataFrame, key: str = "channel", reach_s: int = REACH_SECONDS) -> DataFrame:
@@ -166,7 +191,7 @@ def audience(views: DataFrame, key: str = "channel", reach_s: int = REACH_SECOND
     ``reached`` counts boxes with a view of that key over ``reach_s`` seconds
     by the raw end minus start, so a view crossing midnight never reaches.
     """
-    return _audience(spans_by_box(views, key, _reached(reach_s)), key)
+    return _audience(views, key, reach_s, together=False).select(key, "day", "minute", "viewers", "reached")
 
 
 def daily(views: DataFrame, key: str = "channel") -> DataFrame:
@@ -185,9 +210,7 @@ def ratings(views: DataFrame, key: str = "channel", universe: int = PANEL_SIZE,
     rating = viewers / universe, reach = reached / universe and share =
     viewers / all boxes watching that minute, each times 100.
     """
-    # Every span counts for its own key and, under a null key, for all of them together.
-    spans = spans_by_box(views, key, _reached(reach_s))
-    counts = _audience(spans.withColumn(key, F.explode(F.array(F.col(key), F.lit(None)))), key)
+    counts = _audience(views, key, reach_s, together=True)
     concurrent = F.max(F.when(F.col(key).isNull(), F.col("viewers"))).over(Window.partitionBy("day", "minute"))
     joined = counts.withColumn("concurrent", concurrent).where(F.col(key).isNotNull())
     return joined.select(

@@ -1,8 +1,8 @@
 """Planning with viewing logs: minutes per box, channel switches, advertising slots and forecasts.
 
 All jobs work on views (``kestrel.plans.audience``). The views of a box and day
-come together first, one row each; the minutes that they touch are only
-expanded there and never shuffled.
+come together first, one row each; the minutes that they touch are only looked
+at there and never shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.plans.audience import (CONCURRENT_VIEWERS_SQL, EXPAND_MINUTES_SQL, LAST_MINUTE, PARSE_VIEWING_LOGS_SQL, REACH_SECONDS,
-                                    parse_viewing_logs, spans_by_box, touched_minutes)
+                                    new_from, parse_viewing_logs, spans_by_box, touched_minutes)
 from kestrel.session import read_table, saved, spread
 
 #: Advertising slots to choose.
@@ -22,8 +22,8 @@ HISTORY_DAYS = 28
 
 def box_daily_minutes(views: DataFrame) -> DataFrame:
     """Per box and day, the number of distinct clock minutes watched over all channels."""
-    minutes = spans_by_box(views).select("box_id", "day", F.explode(touched_minutes(F.col("start_s"), F.col("end_s"))).alias("minute"))
-    return minutes.distinct().groupBy("box_id", "day").agg(F.count("*").alias("minutes"))
+    spans = spans_by_box(views).withColumn("new", new_from()).where("new <= hi")
+    return spans.groupBy("box_id", "day").agg(F.sum(F.col("hi") - F.col("new") + 1).alias("minutes"))
 
 
 def audience_flow(views: DataFrame) -> DataFrame:
