@@ -7,8 +7,8 @@ dispatched incidents. The plan:
    repeated rows (same key) count once.
 2. Build road segments from consecutive vertices in ``seq`` order.
 3. Pair segments with nearby points and incidents with a grid equi-join
-   (``kestrel.operators.spatial``); the segment side is small and is
-   broadcast behind a row-count check.
+   (``kestrel.operators.spatial``); Spark broadcasts the segment side while
+   it is below its threshold.
 4. Aggregate the pairs once per (segment, piece of 20 m) for the whole day,
    the morning and the afternoon, then per segment and per road.
 
@@ -89,15 +89,16 @@ def quarantine_tracks(tracks: DataFrame) -> DataFrame:
 def road_segments(vertices: DataFrame) -> DataFrame:
     """Segments between consecutive valid vertices of each road.
 
-    Vertices are ordered by ``seq`` then ``vertex_id``; ``seg`` is the ``seq``
-    of the segment's first vertex. Zero-length segments are kept.
+    Vertices are ordered by ``seq`` then ``vertex_id``. ``segment`` is the id of the
+    segment's first vertex, and ``seg`` that vertex's ``seq``, which other segments of
+    the road may share. Zero-length segments are kept.
     """
     w = Window.partitionBy("road_id").orderBy("seq", "vertex_id")
     nxt = clean_vertices(vertices).select(
-        "road_id", "seq", F.col("x").alias("x1"), F.col("y").alias("y1"),
+        "vertex_id", "road_id", "seq", F.col("x").alias("x1"), F.col("y").alias("y1"),
         F.lead("x").over(w).alias("x2"), F.lead("y").over(w).alias("y2"))
     return (nxt.where(F.col("x2").isNotNull())
-            .select("road_id", F.col("seq").alias("seg"), "x1", "y1", "x2", "y2",
+            .select(F.col("vertex_id").alias("segment"), "road_id", F.col("seq").alias("seg"), "x1", "y1", "x2", "y2",
                     F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")).alias("length")))
 
 
@@ -142,14 +143,14 @@ def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDT
         "piece", F.when(inside, F.floor(F.col("t") * F.col("length") / F.lit(piece))).cast("long"))
     # Copies of a point give identical pairs; this aggregation keeps one. The
     # day part depends on the point alone, so it is a grouping key too.
-    distinct_pairs = pairs.select("road_id", "seg", "piece", "id", "part").distinct()
-    per_piece = distinct_pairs.groupBy("road_id", "seg", "piece").agg(
+    distinct_pairs = pairs.select("segment", "piece", "id", "part").distinct()
+    per_piece = distinct_pairs.groupBy("segment", "piece").agg(
         *[F.count_if(_scope_cond(s)).alias(f"n_{s}") for s in scopes])
-    per_seg = per_piece.groupBy("road_id", "seg").agg(
+    per_seg = per_piece.groupBy("segment").agg(
         *[F.sum(f"n_{s}").alias(f"points_{s}") for s in scopes],
         *[F.count_if(F.col("piece").isNotNull() & (F.col(f"n_{s}") >= 2)).alias(f"covered_{s}")
           for s in scopes])
-    out = segments.select("road_id", "seg", "length").join(per_seg, ["road_id", "seg"], "left")
+    out = segments.select("segment", "road_id", "seg", "length").join(per_seg, "segment", "left")
     cols = [F.col("road_id"), F.col("seg"), F.col("length")]
     for s in scopes:
         pts = F.coalesce(F.col(f"points_{s}"), F.lit(0)).cast("long")
@@ -168,9 +169,9 @@ def segment_incident_counts(segments: DataFrame, incidents: DataFrame, width: fl
     pairs = corridor_pairs(segments, inc, width, cell, point_cols=["id", "part"], cells=cells)
     # Incident ids are unique and each lies in one grid cell, so every
     # (segment, incident) pair occurs once and a plain count is distinct.
-    per_seg = pairs.groupBy("road_id", "seg").agg(
+    per_seg = pairs.groupBy("segment").agg(
         *[F.count_if(_scope_cond(s)).alias(f"inc_{s}") for s in scopes])
-    out = segments.select("road_id", "seg").join(per_seg, ["road_id", "seg"], "left")
+    out = segments.select("segment", "road_id", "seg").join(per_seg, "segment", "left")
     return out.select("road_id", "seg", *[F.coalesce(F.col(f"inc_{s}"), F.lit(0)).cast("long")
                                           .alias(f"inc_{s}") for s in scopes])
 
@@ -214,6 +215,41 @@ def road_report(vertices: DataFrame, tracks: DataFrame, incidents: DataFrame) ->
         *[F.coalesce(F.col(f"incidents_{s}"), F.lit(0)).alias(f"incidents_{s}") for s in SCOPES])
 
 
+def road_coverage_trend(vertices: DataFrame, tracks: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per road and dispatch day: blindness by that day's points, nearby incidents of that day, and what changed.
+
+    All days come from one pass over points and incidents. A segment without
+    points on a day is blind, so only the others are counted. ``change`` compares
+    with the latest earlier day: 'closed' if the road is no longer blind, 'opened'
+    if it has become so.
+    """
+    segs = road_segments(vertices)
+    cells = segment_cells(segs, WIDTH, CELL)
+    dispatched = clean_incidents(incidents).where(F.col("dispatch_time").isNotNull()).select(
+        F.col("incident_id").alias("id"), "x", "y", F.to_date("dispatch_time").alias("day"))
+    days = [row.day for row in dispatched.select("day").distinct().orderBy("day").collect()]  # one value for each calendar day
+    points = clean_points(tracks).withColumn("day", F.to_date("insert_time")).where(F.col("day").isNotNull())
+    pairs = corridor_pairs(segs, points, WIDTH, CELL, point_cols=["id", "day"], cells=cells)
+    inside = (F.col("t") > 0) & (F.col("t") < 1) & (F.col("dist") < WIDTH)
+    per_piece = (pairs.select("road_id", "segment", "length", "day", "id",
+                              F.when(inside, F.floor(F.col("t") * F.col("length") / PIECE)).alias("piece")).distinct()
+                 .groupBy("road_id", "segment", "length", "day", "piece").agg(F.count("*").alias("n")))
+    per_segment = per_piece.groupBy("road_id", "segment", "length", "day").agg(
+        F.sum("n").alias("points_all"), F.count_if(F.col("piece").isNotNull() & (F.col("n") >= 2)).alias("covered"))
+    seen = (per_segment.withColumn("density_all", F.col("covered") / (F.col("length") / PIECE + 1)).where(~_blind_segment("all"))
+            .groupBy("road_id", "day").agg(F.count("*").alias("seen")))
+    near = corridor_pairs(segs, dispatched, WIDTH, CELL, point_cols=["id", "day"], cells=cells).groupBy("road_id", "day").agg(
+        F.count("*").alias("incidents"))
+    roads = segs.groupBy("road_id").agg(F.count("*").alias("segments")).select(
+        "*", F.explode(F.lit(days).cast("array<date>")).alias("day"))
+    counted = roads.join(seen, ["road_id", "day"], "left").join(near, ["road_id", "day"], "left").na.fill(0, ["seen", "incidents"])
+    blind = counted.withColumn("blind", F.col("seen") / F.col("segments") < MIN_OPEN_SHARE)
+    before = F.lag("blind").over(Window.partitionBy("road_id").orderBy("day"))
+    change = F.when(before & ~F.col("blind"), "closed").when(~before & F.col("blind"), "opened")
+    return blind.select("road_id", "day", "segments", (F.col("segments") - F.col("seen")).alias("blind_segments"), "blind", "incidents",
+                        change.alias("change"))
+
+
 def _temporal(report: DataFrame) -> Column:
     return ((~F.col("blind_morning")) & (F.col("incidents_morning") == 0)
             & F.col("blind_afternoon") & (F.col("incidents_afternoon") >= 1))
@@ -247,7 +283,7 @@ def clean_tracks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def road_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Segments of every road."""
-    return road_segments(read_table(spark, root, "road_vertices"))
+    return road_segments(read_table(spark, root, "road_vertices")).drop("segment")
 
 
 def radius_join_job(spark: SparkSession, root: str) -> DataFrame:
@@ -334,6 +370,11 @@ def road_report_job(spark: SparkSession, root: str) -> DataFrame:
     return road_report(*_inputs(spark, root))
 
 
+def road_coverage_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per road and day: blindness, nearby incidents and what changed."""
+    return road_coverage_trend(*_inputs(spark, root))
+
+
 def classify_roads_job(spark: SparkSession, root: str) -> DataFrame:
     """Every road with its blind-spot labels."""
     return classify_roads(*_inputs(spark, root))
@@ -413,10 +454,10 @@ if __name__ == "__main__":
 
 _BASE_SQL = r"""
 WITH v AS (SELECT DISTINCT * FROM road_vertices WHERE x IS NOT NULL AND y IS NOT NULL AND x <> 0 AND y <> 0),
-sq AS (SELECT road_id, seq AS seg, x AS x1, y AS y1,
+sq AS (SELECT vertex_id AS segment, road_id, seq AS seg, x AS x1, y AS y1,
               lead(x) OVER (PARTITION BY road_id ORDER BY seq, vertex_id) AS x2,
               lead(y) OVER (PARTITION BY road_id ORDER BY seq, vertex_id) AS y2 FROM v),
-s AS (SELECT road_id, seg, x1, y1, x2, y2, sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) AS length
+s AS (SELECT segment, road_id, seg, x1, y1, x2, y2, sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) AS length
       FROM sq WHERE x2 IS NOT NULL),
 p AS (SELECT DISTINCT id, x, y, insert_time FROM patrol_tracks
       WHERE x IS NOT NULL AND y IS NOT NULL AND x <> 0 AND y <> 0),
@@ -444,20 +485,20 @@ inear AS (SELECT * FROM iproj WHERE sqrt(power(px - (x1 + greatest(0.0, least(1.
 def _coverage_sql(cond: str, tag: str) -> str:
     """Per-segment points, covered pieces and blindness for points meeting ``cond``."""
     return f""",
-pts_{tag} AS (SELECT road_id, seg, count(DISTINCT id) AS points FROM near WHERE {cond} GROUP BY ALL),
-pc_{tag} AS (SELECT road_id, seg, floor(t * length / 20) AS piece, count(DISTINCT id) AS n FROM near
+pts_{tag} AS (SELECT segment, count(DISTINCT id) AS points FROM near WHERE {cond} GROUP BY ALL),
+pc_{tag} AS (SELECT segment, floor(t * length / 20) AS piece, count(DISTINCT id) AS n FROM near
              WHERE {cond} AND t > 0 AND t < 1 AND dist < 50 GROUP BY ALL),
-cov_{tag} AS (SELECT road_id, seg, count(*) FILTER (WHERE n >= 2) AS covered FROM pc_{tag} GROUP BY ALL),
+cov_{tag} AS (SELECT segment, count(*) FILTER (WHERE n >= 2) AS covered FROM pc_{tag} GROUP BY ALL),
 seg_{tag} AS (SELECT s.road_id, s.seg, coalesce(points, 0) AS points, coalesce(covered, 0) AS covered,
                      coalesce(covered, 0) / (length / 20 + 1) AS density
-              FROM s LEFT JOIN pts_{tag} USING (road_id, seg) LEFT JOIN cov_{tag} USING (road_id, seg)),
+              FROM s LEFT JOIN pts_{tag} USING (segment) LEFT JOIN cov_{tag} USING (segment)),
 road_{tag} AS (SELECT road_id, count(*) AS segments,
                       count(*) FILTER (WHERE points < 20 AND density < 0.6) AS blind_segments,
                       (count(*) - count(*) FILTER (WHERE points < 20 AND density < 0.6)) / count(*) < 0.6 AS blind
                FROM seg_{tag} GROUP BY road_id),
 ic_{tag} AS (SELECT s.road_id, coalesce(sum(n), 0)::BIGINT AS incidents FROM s LEFT JOIN
-               (SELECT road_id, seg, count(DISTINCT incident_id) AS n FROM inear WHERE {cond} GROUP BY ALL) c
-               USING (road_id, seg) GROUP BY s.road_id)"""
+               (SELECT segment, count(DISTINCT incident_id) AS n FROM inear WHERE {cond} GROUP BY ALL) c
+               USING (segment) GROUP BY s.road_id)"""
 
 
 _ALL = _coverage_sql("TRUE", "all")
@@ -525,3 +566,19 @@ SELECT r.road_id,
                     CASE WHEN t.road_id IS NOT NULL THEN 'temporal' END], lambda x: x IS NOT NULL) AS labels
 FROM (SELECT DISTINCT road_id FROM v) r
 LEFT JOIN road_all a USING (road_id) LEFT JOIN ic_all i USING (road_id) LEFT JOIN temporal t USING (road_id)"""
+
+ROAD_COVERAGE_TREND_SQL = _BASE_SQL + """,
+d AS (SELECT DISTINCT CAST(dispatch_time AS DATE) AS day FROM inc WHERE dispatch_time IS NOT NULL),
+n AS (SELECT near.*, CAST(p.insert_time AS DATE) AS day FROM near JOIN p USING (id) WHERE p.insert_time IS NOT NULL),
+pts AS (SELECT segment, day, count(DISTINCT id) AS points FROM n GROUP BY ALL),
+pc AS (SELECT segment, day, floor(t * length / 20) AS piece, count(DISTINCT id) AS c FROM n
+       WHERE t > 0 AND t < 1 AND dist < 50 GROUP BY ALL),
+cov AS (SELECT segment, day, count(*) FILTER (WHERE c >= 2) AS covered FROM pc GROUP BY ALL),
+sd AS (SELECT s.road_id, s.segment, d.day, coalesce(points, 0) < 20 AND coalesce(covered, 0) / (length / 20 + 1) < 0.6 AS blind
+       FROM s CROSS JOIN d LEFT JOIN pts USING (segment, day) LEFT JOIN cov USING (segment, day)),
+rd AS (SELECT road_id, day, count(*) AS segments, count(*) FILTER (WHERE blind) AS blind_segments,
+              count(*) FILTER (WHERE NOT blind) / count(*) < 0.6 AS blind FROM sd GROUP BY ALL),
+ri AS (SELECT road_id, CAST(i.dispatch_time AS DATE) AS day, count(*) AS incidents FROM inear JOIN inc i USING (incident_id) GROUP BY ALL)
+SELECT rd.*, coalesce(incidents, 0) AS incidents,
+       CASE WHEN lag(blind) OVER w AND NOT blind THEN 'closed' WHEN NOT lag(blind) OVER w AND blind THEN 'opened' END AS change
+FROM rd LEFT JOIN ri USING (road_id, day) WINDOW w AS (PARTITION BY road_id ORDER BY day)"""
