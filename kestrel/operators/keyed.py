@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kestrel.functions.dates import format_times
 from kestrel.operators.relational import rank_top_k
@@ -121,6 +122,25 @@ def from_cells(cells: DataFrame, key: str, qualifiers: list[str] | dict[str, str
         for name, kind in types.items()])
 
 
+def restore_records(cells: DataFrame, key: str, families: dict[str, str]) -> DataFrame:
+    """One record per key with a struct for every column family, from the latest version of each cell.
+
+    ``families`` maps each family to its fields and types, as in ``"a long, b string"``.
+    A field without a cell is null, and so is a whole family without any cell.
+    """
+    latest, records = [], []
+    for family, fields in families.items():
+        names = []
+        for field in StructType.fromDDL(fields):
+            held = (F.col("family") == family) & (F.col("qualifier") == field.name)
+            names.append((f"{family}:{field.name}", field))
+            latest.append(F.max_by(F.when(held, F.col("value")), F.when(held, F.col("version"))).alias(names[-1][0]))
+        values = [F.col(f"`{name}`") for name, _ in names]
+        typed = F.struct(*(v.try_cast(f.dataType).alias(f.name) for v, (_, f) in zip(values, names)))
+        records.append(F.when(F.coalesce(*values).isNotNull(), typed).alias(family))
+    return cells.groupBy(key).agg(*latest).select(key, *records)
+
+
 def export_family(cells: DataFrame, key: str, family: str, sep: str = "\t") -> DataFrame:
     """Per key: the family's values in qualifier order, and the text line key<sep>values."""
     per_key = (cells.where(F.col("family") == family).groupBy(key)

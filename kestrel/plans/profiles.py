@@ -20,7 +20,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import get_session, new_work_dir, read_table
+from kestrel.operators.components import connected_components
+from kestrel.session import get_session, new_work_dir, read_table, saved
 from kestrel.sources.documents import read_documents, write_documents
 
 
@@ -63,6 +64,21 @@ def merge_profiles(docs: DataFrame) -> DataFrame:
     return winners.groupBy("union_id").agg(F.sort_array(F.collect_list("f")).alias("fields"))
 
 
+def resolve_identities(docs: DataFrame) -> DataFrame:
+    """Which user ids belong to one person: all that groups connect, over any number of steps.
+
+    One row per user id: ``u``, ``person`` (the lowest id among them) and ``users``
+    (how many there are). A user without links is a person alone. Members are
+    linked with the lowest one of their group, so a large group costs one link each.
+    """
+    members = saved(group_members(docs), "members")
+    lowest = members.groupBy("union_id").agg(F.min("u").alias("b"))
+    linked = connected_components(members.select("union_id", F.col("u").alias("a")).join(lowest, "union_id").select("a", "b"))
+    users = docs.where(F.col("u").isNotNull()).select("u").union(members.select("u")).distinct()
+    people = users.join(linked.withColumnRenamed("node", "u"), "u", "left").select("u", F.coalesce("component", "u").alias("person"))
+    return people.join(people.groupBy("person").agg(F.count("*").alias("users")), "person").select("u", "person", "users")
+
+
 def filter_by_nested_tags(docs: DataFrame, tag_ids: list[int]) -> DataFrame:
     """One row per nested tag id found in ``tag_ids``, repeats included."""
     tags = docs.select("_id", "union_id", F.explode("tag").alias("t"))
@@ -78,6 +94,11 @@ def merge_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_profiles(read_table(spark, root, "user_docs"))
 
 
+def resolve_identities_job(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every user id of ``user_docs``."""
+    return resolve_identities(read_table(spark, root, "user_docs"))
+
+
 def document_store_job(spark: SparkSession, root: str) -> DataFrame:
     """User documents saved to a document folder, then upserted on ``_id`` and loaded again: one per id."""
     docs = read_table(spark, root, "user_docs").where(F.col("_id").isNotNull())
@@ -134,6 +155,13 @@ members AS (SELECT * FROM m WHERE u IS NOT NULL)
 MEMBERSHIP_JOIN_SQL = _MEMBERS + """
 SELECT members.union_id, d.u, d._id AS profile_doc FROM members JOIN user_docs d ON d.u = members.u"""
 
+RESOLVE_IDENTITIES_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT union_id, unnest(related_id) AS u FROM user_docs WHERE union_id IS NOT NULL),
+e AS (SELECT DISTINCT a.u AS a, b.u AS b FROM m a JOIN m b USING (union_id) WHERE a.u IS NOT NULL AND b.u IS NOT NULL),
+users AS (SELECT u FROM user_docs WHERE u IS NOT NULL UNION SELECT u FROM m WHERE u IS NOT NULL),
+reach AS (SELECT u, u AS other FROM users UNION SELECT r.u, e.b FROM reach r JOIN e ON e.a = r.other)
+SELECT u, min(other) AS person, count(*) AS users FROM reach GROUP BY u"""
+
 MERGE_PROFILES_SQL = _MEMBERS + """,
 e AS (SELECT u, unnest(profile) AS p FROM user_docs WHERE u IS NOT NULL),
 c AS (SELECT union_id, e.u, p.source_id, p.field_id, p.value, p.weight

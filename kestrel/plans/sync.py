@@ -146,6 +146,29 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return added.unionByName(removed)
 
 
+def sync_drift(source: DataFrame, target: DataFrame, log: DataFrame, state: DataFrame) -> DataFrame:
+    """Where the copy differs from its source, value by value, and whether the next sync repairs it.
+
+    One row per differing key: ``finding`` is 'missing' (in the copy), 'extra' or
+    'stale', ``changed`` names the differing columns of a stale row. Nulls are equal
+    to each other only. A sync takes every key with a pending operation from the
+    source, but for a deletion, which repairs only what the source has no longer.
+    """
+    mark = current_mark(state)
+    columns = [c for c in source.columns if c != KEY]
+    one, two = (rows.select(KEY, F.struct(*columns).alias(name)) for rows, name in ((source, "s"), (target, "t")))
+    both = one.join(two, KEY, "full_outer")
+    finding = F.when(F.col("t").isNull(), "missing").when(F.col("s").isNull(), "extra").otherwise("stale")
+    differs = F.array_compact(F.array(*(F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in columns)))
+    found = both.select(KEY, finding.alias("finding"), F.when(finding == "stale", differs).otherwise(F.array().cast("array<string>")).alias("changed"))
+    found = found.where((F.col("finding") != "stale") | (F.size("changed") > 0))
+    if mark is None:
+        return found.withColumn("repaired", F.lit(True))
+    pending = last_operations(pending_changes(log, mark)).withColumnRenamed("table_id", KEY)
+    repaired = (F.col("op") != 0) | (F.col("finding") == "extra")
+    return found.join(pending, KEY, "left").select(KEY, "finding", "changed", F.coalesce(F.col("op").isNotNull() & repaired, F.lit(False)).alias("repaired"))
+
+
 # ---------------------------------------------------------------- table jobs
 
 def _t(spark, root, name):
@@ -174,6 +197,11 @@ def sync_table_job(spark: SparkSession, root: str) -> DataFrame:
     return copy
 
 
+def sync_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between ``positions`` and its copy."""
+    return sync_drift(*(_t(spark, root, name) for name in ("positions", "position_copy", "position_log", "sync_state")))
+
+
 def import_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """``positions`` with text-safe string columns, imported into a warehouse folder."""
     warehouse = new_work_dir(spark, "warehouse")
@@ -279,3 +307,16 @@ SELECT id, tag2 FROM positions WHERE id IN (SELECT table_id FROM position_log WH
 HAS_ROWS_SQL = """
 SELECT k.table_id, p.id IS NOT NULL AS present
 FROM (SELECT DISTINCT table_id FROM position_log) k LEFT JOIN positions p ON p.id = k.table_id"""
+
+_COMPARED = ["personid", "logtime", "xlocation", "ylocation", "inserttime", "tag2"]
+
+SYNC_DRIFT_SQL = f"""
+WITH n AS ({SYNC_TABLE_SQL}),
+c AS (SELECT coalesce(s.id, t.id) AS id,
+             CASE WHEN t.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'stale' END AS finding,
+             list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS changed,
+             CASE WHEN s.id IS NULL THEN n.id IS NULL
+                  ELSE n.id IS NOT NULL AND {" AND ".join(f"s.{c} IS NOT DISTINCT FROM n.{c}" for c in _COMPARED)} END AS repaired
+      FROM positions s FULL OUTER JOIN position_copy t ON s.id = t.id LEFT JOIN n ON n.id = coalesce(s.id, t.id))
+SELECT id, finding, CASE WHEN finding = 'stale' THEN changed ELSE [] END AS changed, repaired
+FROM c WHERE finding <> 'stale' OR len(changed) > 0"""

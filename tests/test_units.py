@@ -137,12 +137,12 @@ def test_zero_length_segment_is_a_point(spark):
 
 def test_weather_mean_from_fixed_width_lines(spark):
     folder = tempfile.mkdtemp(prefix="weather-")
-    with open(os.path.join(folder, "30yr_03103.dat"), "w") as f:
+    with open(os.path.join(folder, "temp_00417.dat"), "w") as f:
         # Readings made up for the test, in characters 14 to 18.
         for hour, reading in (("06", -40), ("07", 60), ("08", -9999)):
             f.write(f"2003 02 11 {hour} {reading:5d} rest of the line\n")
     parsed = files.read_fixed_width(spark, folder, {"reading": (14, 19, "int")}, {"station": (5, 10)})
-    assert rows(A.station_mean(parsed)) == [("03103", 10)]
+    assert rows(A.station_mean(parsed)) == [("00417", 10)]
     neg = spark.createDataFrame([("s", -3), ("s", -4)], "station string, reading int")
     assert rows(A.station_mean(neg)) == [("s", -3)]
 
