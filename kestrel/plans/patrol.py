@@ -151,7 +151,7 @@ def segment_coverage(segments: DataFrame, tracks: DataFrame, width: float = WIDT
         *[F.count_if(F.col("piece").isNotNull() & (F.col(f"n_{s}") >= 2)).alias(f"covered_{s}")
           for s in scopes])
     out = segments.select("segment", "road_id", "seg", "length").join(per_seg, "segment", "left")
-    cols = [F.col("road_id"), F.col("seg"), F.col("length")]
+    cols = [F.col("segment"), F.col("road_id"), F.col("seg"), F.col("length")]
     for s in scopes:
         pts = F.coalesce(F.col(f"points_{s}"), F.lit(0)).cast("long")
         cov = F.coalesce(F.col(f"covered_{s}"), F.lit(0)).cast("long")
@@ -172,7 +172,7 @@ def segment_incident_counts(segments: DataFrame, incidents: DataFrame, width: fl
     per_seg = pairs.groupBy("segment").agg(
         *[F.count_if(_scope_cond(s)).alias(f"inc_{s}") for s in scopes])
     out = segments.select("segment", "road_id", "seg").join(per_seg, "segment", "left")
-    return out.select("road_id", "seg", *[F.coalesce(F.col(f"inc_{s}"), F.lit(0)).cast("long")
+    return out.select("segment", "road_id", "seg", *[F.coalesce(F.col(f"inc_{s}"), F.lit(0)).cast("long")
                                           .alias(f"inc_{s}") for s in scopes])
 
 
