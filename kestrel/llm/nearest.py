@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by largest inner product, with an adaptive dimension scan.
 
 Vectors are dealt into lists around centres that a bounded sample gives; a
-query looks into the lists nearest to it. Inside a list, rotated vectors are
+query looks into as many of the nearest ones as the sample's own neighbours need. Inside a list, rotated vectors are
 compared block by block of columns. After each block a hypothesis test on the
 partial distance drops candidates that are surely farther away than the best
 found so far, so most of them are never read to the end. Scores are exact inner
@@ -27,10 +27,11 @@ from kestrel.session import read_table, saved
 SAMPLE = 20_000
 #: Most centres.
 MAX_LISTS = 2_000
-#: Share of all lists that a query looks into, and the least number of them. Vectors without
-#: any clusters need about half of all lists for nine in ten neighbours; clustered ones far fewer.
-PROBE_SHARE = 0.55
-MIN_PROBES = 24
+#: Share of the neighbours in the sample that the lists looked into have to hold, and queries to measure it with.
+FOUND = 0.98
+MEASURED = 1_000
+#: Least number of lists that a query looks into.
+MIN_PROBES = 4
 #: Vectors and queries in a task, about.
 BLOCK_ROWS = 8_000
 #: Columns compared between two tests.
@@ -67,6 +68,28 @@ def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))])
 
 
+def lists_to_open(sample: np.ndarray, centres: np.ndarray, longest: float, wanted: int) -> int:
+    """How many of the nearest lists a query needs, by where the neighbours of sampled queries lie within the sample.
+
+    A sample is thinner than the whole table, so neighbours there are farther
+    away and need more lists rather than fewer.
+    """
+    def far(points: np.ndarray) -> np.ndarray:
+        return (centres ** 2).sum(1) - 2 * points @ centres.T
+
+    own = far(lift(sample, longest)).argmin(1)
+    asking = np.random.default_rng(10).permutation(len(sample))[:MEASURED]
+    places = []
+    for query in asking:
+        scores = sample @ sample[query]
+        scores[query] = -np.inf
+        near = np.argpartition(-scores, wanted - 1)[:wanted] if len(sample) > wanted else np.arange(len(sample))
+        place = np.empty(len(centres), int)
+        place[far(np.append(sample[query], 0)).argsort()] = np.arange(len(centres))
+        places.append(place[own[near]])
+    return int(np.quantile(np.concatenate(places), FOUND)) + 1
+
+
 def first_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Squared distances over the first block of columns: (query, vector)."""
     queries, vectors = queries[:, :COLUMNS], vectors[:, :COLUMNS]
@@ -130,7 +153,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     sample = np.array(sample or [[0.0] * dims])
     centres = find_centres(lift(sample, total.longest), lists)
     lists = len(centres)
-    probes = min(lists, max(MIN_PROBES, ceil(PROBE_SHARE * lists)))
+    probes = min(lists, max(MIN_PROBES, lists_to_open(sample, centres, total.longest, k)))
     rotation = np.linalg.qr(np.random.default_rng(9).standard_normal((dims + 1, dims + 1)))[0]
 
     def closest(count: int, lifted: bool):

@@ -19,6 +19,26 @@ def _search(spark, rows):
     return nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
 
 
+def test_recall_without_clusters_and_with_uneven_lengths(spark, monkeypatch):
+    opened = []
+    count = nearest.lists_to_open
+    monkeypatch.setattr(nearest, "lists_to_open", lambda *args: opened.append(count(*args)) or opened[-1])
+    random = np.random.default_rng(3)
+    plain = random.standard_normal((4000, 64))
+    clustered = random.standard_normal((60, 64))[random.integers(0, 60, 4000)] + plain * 0.1
+    for vectors in (plain, plain * random.lognormal(0, 1, (4000, 1)), clustered):
+        found = {}
+        for row in _search(spark, [(i, v.tolist(), 0) for i, v in enumerate(vectors.astype(np.float32))]):
+            found.setdefault(row.query_id, set()).add(row.vec_id)
+        exact, hits = vectors.astype(np.float32).astype(float), 0
+        for query, near in found.items():
+            scores = exact @ exact[query]
+            scores[query] = -np.inf
+            hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+        assert len(found) == 200 and hits >= 0.93 * 20 * 200
+    assert opened[2] < opened[0] / 4  # clusters need far fewer lists
+
+
 def test_recall_order_and_scores(spark):
     random = np.random.default_rng(2)
     vectors = (random.standard_normal((2000, 24)) * random.uniform(0.5, 2, (2000, 1))).astype(np.float32)
