@@ -2,8 +2,8 @@
 
 Every run of ten consecutive words of a benchmark item is a window; an item of
 fewer words is one window of its own length. A document's windows are first
-tested in place against a fixed-size filter of the benchmark's window
-hashes. The few that pass are joined with the benchmark's windows on their
+tested in place against a filter of the benchmark's window hashes, which grows
+with their number. The few that pass are joined with the benchmark's windows on their
 words, which settles each hit exactly. Words are compared with A-Z in lower
 case and without the signs between them.
 
@@ -22,8 +22,10 @@ from kestrel.session import read_table
 
 #: Words in a window.
 WINDOW = 10
-#: Slots of the filter (one byte each); more windows only let more candidates through.
-FILTER_SLOTS = 1 << 17
+#: Slots of the filter for each benchmark window (one byte each), and the least and greatest number of them.
+#: Beyond the greatest, more windows only let more candidates through.
+SLOTS_PER_WINDOW = 16
+FILTER_SLOTS = (1 << 17, 1 << 24)
 #: Windows of a benchmark that are broadcast at most; a larger benchmark is joined by a shuffle.
 MAX_BROADCAST = 500_000
 
@@ -37,9 +39,24 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lower, _SIGNS), "")
 
 
-def _slots(window: Column) -> tuple[Column, Column]:
+def filter_slots(windows: int) -> int:
+    """Size of the filter, a power of two."""
+    return min(max(1 << (SLOTS_PER_WINDOW * windows - 1).bit_length(), FILTER_SLOTS[0]), FILTER_SLOTS[1])
+
+
+def _slots(window: Column, slots: int) -> tuple[Column, Column]:
     """The two filter slots of a window, from the low and the high half of its hash."""
-    return tuple(F.pmod(F.shiftright(F.xxhash64(window), shift), F.lit(FILTER_SLOTS)).cast("int") for shift in (0, 32))
+    return tuple(F.pmod(F.shiftright(F.xxhash64(window), shift), F.lit(slots)).cast("int") for shift in (0, 32))
+
+
+def _filter(windows: DataFrame, slots: int) -> bytes:
+    """One byte for each slot, 1 where a window falls on it. Tasks set bits, 32,768 in each row that they return."""
+    slot = windows.select(F.explode(F.array(*(slot + 1 for slot in _slots(F.col("window"), slots)))).alias("slot"))  # bitmaps count from 1
+    rows = slot.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    spread = [bytes(byte >> bit & 1 for bit in range(8)) for byte in range(256)]
+    found = {row.bucket: b"".join(map(spread.__getitem__, row.bits)) for row in rows}
+    return b"".join(found.get(bucket, bytes(32_768)) for bucket in range(1, slots // 32_768 + 1))
 
 
 def _starts(array: str, length: int) -> Column:
@@ -74,16 +91,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # A test set is small and read several times: cut its lineage once.
     windows = benchmark_windows(benchmark).persist()
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    slots = bytearray(FILTER_SLOTS)
-    for row in windows.select(F.explode(F.array(*_slots(F.col("window")))).alias("slot")).distinct().collect():
-        slots[row.slot] = 1
-    known, yes = F.lit(bytes(slots)), F.lit(b"\x01")
+    total = windows.count()
+    size = filter_slots(max(total, 1))
+    known, yes = F.lit(_filter(windows, size)), F.lit(b"\x01")
 
     def candidates(length: int) -> Column:
         passed = _starts("words", length)
         for half in (0, 1):  # few positions are left for the second look
             passed = F.filter(passed, lambda i: F.substring(
-                known, _slots(F.slice("words", i, length))[half] + 1, F.lit(1)) == yes)
+                known, _slots(F.slice("words", i, length), size)[half] + 1, F.lit(1)) == yes)
         return F.transform(passed, lambda i: F.struct(
             i.alias("start"), (i + length - 1).alias("stop"), F.slice("words", i, length).alias("window")))
 
@@ -92,7 +108,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "array<struct<start:int,stop:int,window:array<string>>>")
     found = tokens.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
                           F.explode_outer(kept).alias("c"))
-    few = windows.count() <= MAX_BROADCAST
+    few = total <= MAX_BROADCAST
     known_windows = windows.select("window", "items")
     joined = found.select("doc_id", "text_hash", "n_words", "c.*").join(
         F.broadcast(known_windows) if few else known_windows, "window", "left")
