@@ -4,10 +4,10 @@ E-mail addresses, IP addresses, card and phone numbers are found by patterns
 and checks. Two generators with high recall propose more spans: anything like a
 number in groups, and anything like an address. Boosted trees score these by
 their format and the words around them. They learn from the candidates that the
-patterns confirm, without seeing what the patterns test (a leading plus, check
-digits, ranges), so a number of the same look in the same company stands out
-even where a pattern misses it. Scores are calibrated, and a threshold on them
-selects what is added.
+patterns confirm, without seeing a leading plus, so a number of the same look in
+the same company stands out even where a pattern misses it. What a pattern found
+but its check rejected (check digits, ranges) stays rejected, whatever it looks
+like. Scores are calibrated, and a threshold on them selects what is added.
 
 Everything here is DataFrame functions and Spark's own learners. The patterns
 run once over each text; from then on only the matches and a few characters
@@ -106,14 +106,21 @@ def propose_spans(documents: DataFrame) -> DataFrame:
 
 
 def mark_confirmed(spans: DataFrame) -> DataFrame:
-    """Drop matches that fail their check, and add ``confirmed``: whether a candidate overlaps a passing match."""
-    spans = spans.where("passes IS NULL OR passes")
+    """Add ``confirmed``: whether a candidate overlaps a match that passes its check.
+
+    Matches that fail it, and candidates that overlap only these, lose their
+    ``kind``: their rows stay for the document's sake, but are spans no more.
+    """
     up = Window.partitionBy("row").orderBy("start", F.col("passes").isNull()).rowsBetween(Window.unboundedPreceding, -1)
     down = Window.partitionBy("row").orderBy(F.desc("start"), F.col("passes").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
-    marked = spans.withColumn("reach", F.max(F.when(F.col("passes"), F.col("stop"))).over(up)).withColumn(
-        "next", F.min(F.when(F.col("passes"), F.col("start"))).over(down))
-    overlaps = (F.col("reach") > F.col("start")) | (F.col("next") < F.col("stop"))
-    return marked.withColumn("confirmed", F.coalesce(overlaps, F.lit(False))).drop("reach", "next")
+
+    def overlaps(match: Column) -> Column:
+        reach, after = F.max(F.when(match, F.col("stop"))).over(up), F.min(F.when(match, F.col("start"))).over(down)
+        return F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("stop"), F.lit(False))
+
+    marked = spans.withColumns({"confirmed": overlaps(F.col("passes")), "rejected": overlaps(~F.col("passes"))})
+    out = F.when(F.col("passes").isNull(), F.col("rejected") & ~F.col("confirmed")).otherwise(~F.col("passes"))
+    return marked.withColumn("kind", F.when(~out, F.col("kind"))).drop("rejected")
 
 
 def fit_candidates(spans: DataFrame) -> CalibratedTrees:
