@@ -15,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -118,15 +120,38 @@ def _parts(run: bytes) -> set[tuple[int, int]]:
     return {(s, e) for s, e in spans if e - s >= MIN_RANDOM}
 
 
+class Stretches:
+    """Parts of a text that are taken, apart from each other and in order."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def overlap(self, start: int, end: int) -> bool:
+        """Whether any of them shares a place with ``start`` to ``end``."""
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+    def add(self, start: int, end: int) -> None:
+        """Take another part, joined with those that it touches."""
+        first, last = bisect_left(self.ends, start), bisect_right(self.starts, end)
+        if first < last:
+            start, end = min(start, self.starts[first]), max(end, self.ends[last - 1])
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+
+
 def scan(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
     """For each text, its (start, kind index, end) spans in bytes, sorted."""
     data, offsets = text_bytes(texts)
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
+    taken: defaultdict[int, Stretches] = defaultdict(Stretches)
     assigns = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data == 58) | (data == 61), out=assigns[1:])
     for i in np.flatnonzero(assigns[offsets[1:]] > assigns[offsets[:-1]]):
         text = data[offsets[i]:offsets[i + 1]].tobytes()
         found[i] += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        for start, _, end in found[i]:
+            taken[i].add(start, end)
     starts, ends, first = token_spans(data, offsets, _ENCODED)
     cases = _CASE[data]
     changes = np.zeros(len(data) + 1, np.int64)
@@ -139,17 +164,20 @@ def scan(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         fixed = [(at + m.start(), 1, at + m.end()) for m in _ACCESS.finditer(run) if m.end() - m.start() >= 20]
         fixed += [(at + m.start(), 2, at + m.end()) for m in _HEX.finditer(run) if m.end() - m.start() >= 24]
         found[i] += fixed
+        for s, _, e in fixed:
+            taken[i].add(s, e)
         if changes[end - 1] - changes[start] <= 2:
             continue
         for s, e in sorted(_parts(run)):
             switched = int(changes[start + e - 1] - changes[start + s])
-            if switched > 2 and not any(b < at + e and at + s < c for b, _, c in found[i]):
+            if switched > 2 and not taken[i].overlap(at + s, at + e):
                 tests.setdefault(i, []).append((written_probability(switched, e - s), e - s, at + s, start + s))
     for i, candidates in tests.items():
         new = [c[1:] for c, new in zip(candidates, discoveries([c[:2] for c in candidates])) if new]
         for n, at, start in sorted(new, key=lambda c: (-c[0], c[1])):
-            if not any(b < at + n and at < c for b, _, c in found[i]) and looks_uniform(data[start:start + n].tobytes()):
+            if not taken[i].overlap(at, at + n) and looks_uniform(data[start:start + n].tobytes()):
                 found[i].append((at, 3, at + n))
+                taken[i].add(at, at + n)
     return [sorted(spans) for spans in found]
 
 
