@@ -4,8 +4,8 @@ The model file's protobuf is parsed on the driver and shipped to the tasks,
 which rebuild it there: its normaliser, the space marker, unigram scores or the
 merges that piece scores imply, and byte fallback. A task encodes each distinct
 word of a block once, in a multithreaded batch, and puts the ids together per
-text. The first text of every block is also encoded by the sentencepiece
-library itself; a difference stops the job.
+text. Every text is also encoded by the sentencepiece library itself, whose ids
+are taken where they differ.
 """
 
 from __future__ import annotations
@@ -118,11 +118,16 @@ class PieceModel:
         return pa.array([(data[s:e][skip:] if data[s:s + 1] == b" " else data[s:e]).decode(errors="replace")
                          for s, e in zip(ends[offsets[:-1]].tolist(), ends[offsets[1:]].tolist())], pa.string())
 
-    def verify(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
-        """Raise an error unless the sentencepiece library gives the same ids for every text."""
-        for text, start, end in zip(texts, offsets[:-1].tolist(), offsets[1:].tolist()):
-            if not np.array_equal(self.original.encode(text.as_py(), num_threads=1), ids[start:end]):
-                raise ValueError("the rebuilt tokenizer differs from the sentencepiece library on a text")
+    def verified(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and offsets, with those of the sentencepiece library where they differ, and which texts do."""
+        ours, corrected = [ids[s:e] for s, e in zip(offsets[:-1].tolist(), offsets[1:].tolist())], np.zeros(len(texts), bool)
+        for i, text in enumerate(texts):
+            theirs = self.original.encode(text.as_py(), num_threads=1)
+            if not np.array_equal(theirs, ours[i]):
+                ours[i], corrected[i] = np.array(theirs, np.int32), True
+        if corrected.any():
+            ids, offsets = np.concatenate(ours), np.append(0, np.cumsum([len(part) for part in ours]))
+        return ids, offsets, corrected
 
 
 def _merges(pieces: list) -> list[tuple[str, str]]:
@@ -146,7 +151,10 @@ def load_model(content: bytes, threads: int = 1) -> PieceModel:
 
 
 def encode_texts(documents: DataFrame, model_path: str, drop_text: bool = False) -> DataFrame:
-    """Add ``n_tokens``, ``ids`` and ``restored`` (decoding gives back the text) to every document.
+    """Add ``n_tokens``, ``ids``, ``restored`` and ``corrected`` to every document.
+
+    ``restored`` says that decoding gives back the text, and ``corrected`` that the
+    rebuilt tokenizer differed from the sentencepiece library, whose ids were taken.
 
     Null and empty texts have no ids. Texts with a written space marker come
     back with a space in its place, so they are not ``restored``.
@@ -158,11 +166,11 @@ def encode_texts(documents: DataFrame, model_path: str, drop_text: bool = False)
     def encode(texts: pa.Array) -> list:
         model = load_model(content, threads)
         ids, offsets = model.encode(texts)
-        model.verify(texts, ids, offsets)
+        ids, offsets, corrected = model.verified(texts, ids, offsets)
         restored = pc.equal(model.decode(ids, offsets), texts.cast(pa.string()))
-        return [np.diff(offsets), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)), restored]
+        return [np.diff(offsets), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)), restored, corrected]
 
-    return add_text_columns(documents, "text", "n_tokens long, ids array<int>, restored boolean", encode, drop_text,
+    return add_text_columns(documents, "text", "n_tokens long, ids array<int>, restored boolean, corrected boolean", encode, drop_text,
                             block_bytes=4 << 20)  # larger blocks share more words
 
 
