@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 import string
+import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -51,6 +53,19 @@ def test_masks_replace_secrets_and_leave_other_texts_alone(spark):
     assert by_id[20] == "é 😀 [SECRET]\" and [SECRET], then" and by_id[23] == "value [SECRET] here"
 
 
+def test_many_secrets_in_one_text_take_time_in_proportion():
+    def seconds(n):
+        # Made-up keys: plain hexadecimal ones and random strings in turn.
+        chosen = random.Random(n)
+        words = ["".join(chosen.choices("0123456789abcdef" if i % 2 else string.ascii_letters + string.digits, k=40)) for i in range(n)]
+        text, started = pa.array([" ".join(words)]), time.perf_counter()
+        assert len(secret_scan.scan(text)[0]) > 0.9 * n
+        return time.perf_counter() - started
+
+    seconds(100)
+    assert seconds(16_000) < 3 * 4 * seconds(4_000)
+
+
 def test_random_strings_are_found_behind_names_and_in_paths(spark):
     chosen = random.Random(11)  # made-up tokens, not real ones
     url_safe, plain = ("".join(chosen.choices(string.ascii_letters + string.digits + signs, k=44)) for signs in ("-_", "+/"))
@@ -93,6 +108,23 @@ def test_personal_data_matches_the_plain_patterns(spark):
             sum(x.startswith(k) for x in want) for k in ("email", "ip", "card", "phone")]
 
 
+def test_numbers_like_confirmed_ones_are_added_and_rejected_cards_are_not(spark):
+    rnd = random.Random(6)
+
+    def number(groups):
+        return " ".join("".join(rnd.choices("123456789", k=n)) for n in groups)
+
+    texts = {}
+    for i in range(0, 1200, 3):
+        texts[i] = f"{prose(i, 6)} phone +{number((2, 4, 6))} or so"
+        texts[i + 1] = f"{prose(i, 6)} order {number((3, 3))}, from {rnd.randint(1, 9)}:{rnd.randint(10, 59)}:{rnd.randint(10, 59)} on"
+        texts[i + 2] = f"{prose(i, 6)} card 4111 1111 1111 111{i % 10} to pay"  # one last digit in ten is right
+    missed = {5000 + i: f"{prose(i, 6)} phone {number((2, 4, 6))} or so" for i in range(20)}  # without the plus
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts | missed)).collect()}
+    assert sum("number" in found[i].spans for i in missed) >= 18
+    assert not any("number" in found[i].spans for i in texts if i % 3)
+
+
 def test_personal_data_of_repeated_rows_and_empty_tables(spark):
     rows = personal_data.find_personal_data(documents(spark, [(8, "x@y.zz"), (8, "x@y.zz"), (None, "x@y.zz")])).collect()
     assert [r.spans for r in rows] == ["email:0:6"] * 3
@@ -118,11 +150,10 @@ def test_every_text_is_compared_with_the_reference_library():
         model = pieces.load_model(file.read())
     texts = pa.array([prose(1, 20), "", prose(2, 20)])
     ids, offsets = model.encode(texts)
-    model.verify(texts, ids, offsets)
-    ids = ids.copy()
-    ids[-1] += 1  # a wrong id in the last text
-    with pytest.raises(ValueError):
-        model.verify(texts, ids, offsets)
+    assert not model.verified(texts, ids, offsets)[2].any()
+    wrong = np.append(ids, ids[-1])  # one id too many in the last text
+    corrected = model.verified(texts, wrong, np.append(offsets[:-1], len(wrong)))
+    assert corrected[0].tolist() == ids.tolist() and corrected[1].tolist() == offsets.tolist() and corrected[2].tolist() == [False, False, True]
 
 
 @pytest.mark.parametrize("length", [24, 40, 200])
