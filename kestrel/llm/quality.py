@@ -54,13 +54,20 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (grams & np.uint64(BUCKETS - 1)).astype(np.int32), 2 * first
 
 
-def train(grams: pa.ListArray, labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
+def bucket_counts(buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct buckets in order, how often it has them, and the offset where each text's begin."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    keys, counts = np.unique(text * BUCKETS + buckets, return_counts=True)
+    return (keys % BUCKETS).astype(np.int32), counts.astype(np.int32), np.searchsorted(keys, np.arange(len(offsets)) * BUCKETS)
+
+
+def train(grams: pa.ListArray, counts: pa.ListArray, labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
           l1: float = 0.002, l2: float = 0.01) -> np.ndarray:
     """Weights (the last one is the bias) after per-coordinate leader updates.
 
-    ``grams`` holds each document's n-gram buckets. The weight of a coordinate
-    follows in closed form from its gradient sum ``z`` and the sum of its
-    squared gradients ``n``.
+    ``grams`` and ``counts`` hold each document's distinct n-gram buckets and how
+    often it has them. The weight of a coordinate follows in closed form from its
+    gradient sum ``z`` and the sum of its squared gradients ``n``.
     """
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
@@ -71,12 +78,11 @@ def train(grams: pa.ListArray, labels: np.ndarray, passes: int = 4, alpha: float
     # All examples lie in two flat arrays, which the driver gets back as a whole.
     size = len(grams.flatten()) + len(grams)
     buckets, shares, edges = np.empty(size, np.int32), np.empty(size, np.float32), [0]
-    for row in grams:
-        found = row.values.to_numpy()
-        at, counts = np.unique(found, return_counts=True)
+    for row, times in zip(grams, counts):
+        at, times = row.values.to_numpy(), times.values.to_numpy()
         start, stop = edges[-1], edges[-1] + len(at)
         buckets[start:stop], buckets[stop] = at, BUCKETS
-        shares[start:stop], shares[stop] = counts * (float(_SCALE) / (len(found) + _PRIOR)), 1.0
+        shares[start:stop], shares[stop] = times * (float(_SCALE) / (times.sum() + _PRIOR)), 1.0
         edges.append(stop + 1)
     order = np.random.default_rng(7)
     for _ in range(passes):
@@ -101,20 +107,21 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRA
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def grams(texts: pa.Array) -> list:
-        buckets, offsets = ngram_buckets(texts)
-        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(buckets))]
+        buckets, counts, offsets = bucket_counts(*ngram_buckets(texts))
+        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(a)) for a in (buckets, counts)]
 
-    found = add_text_columns(texts, "text", "grams array<int>", grams, drop_text=True).toArrow().sort_by("doc_id")
-    weights = train(found["grams"].combine_chunks(), found["label"].to_numpy())
+    found = add_text_columns(texts, "text", "grams array<int>, counts array<int>", grams, drop_text=True).toArrow().sort_by("doc_id")
+    weights = train(found["grams"].combine_chunks(), found["counts"].combine_chunks(), found["label"].to_numpy())
     del found
     pa.default_memory_pool().release_unused()
     return weights
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray, drop_text: bool = False) -> DataFrame:
+def score_quality(documents: DataFrame, weights: np.ndarray, drop_text: bool = False, prefix: str = "") -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 if accepted) to every document.
 
-    Null and empty texts get the score of the bias alone.
+    Null and empty texts get the score of the bias alone. ``prefix`` goes before the
+    new names, for documents with such columns of their own.
     """
     def score(texts: pa.Array) -> list:
         buckets, offsets = ngram_buckets(texts)
@@ -125,7 +132,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray, drop_text: bool = F
         probability = 1 / (1 + np.exp(-np.clip(linear, -35, 35)))
         return [probability, (probability >= ACCEPT).astype(np.int32)]
 
-    return add_text_columns(documents, "text", "score double, predicted int", score, drop_text)
+    return add_text_columns(documents, "text", f"{prefix}score double, {prefix}predicted int", score, drop_text)
 
 
 def id_fold(column: str, folds: int) -> Column:
