@@ -155,7 +155,7 @@ class ContextTables:
         for size in range(ORDER, 0, -1):
             nodes = self.nodes[size].select(F.col("key").alias("node"), "n")
             contexts = self.contexts[size]
-            if size <= 3:  # bounded by the alphabet, and a few of them are in most grams
+            if size <= 2:  # 65,536 at most, and a few of them are in most grams
                 nodes, contexts = F.broadcast(nodes), F.broadcast(contexts)
             exists = F.col("of").isNotNull()
             open_ = open_.withColumn("context", _last(F.shiftright("key", 8), size - 1)).join(contexts, "context", "left")
