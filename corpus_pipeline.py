@@ -22,7 +22,7 @@ from kestrel.session import read_table, saved
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     weights = fit_quality(docs, training_labels(read_table(spark, sf_dir, "labels"), "quality"))
-    return score_quality(docs, weights).where("predicted = 1").select(*docs.columns)
+    return score_quality(docs, weights, prefix="__").where("__predicted = 1").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
