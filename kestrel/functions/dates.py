@@ -73,9 +73,8 @@ def clock_seconds(clock: Column) -> Column:
 
 
 def clock_duration(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` clock texts, plus 86,400 when end comes first."""
-    s, e = clock_seconds(start), clock_seconds(end)
-    return F.when(e < s, e - s + 86_400).otherwise(e - s)
+    """Seconds from one second of the day to another, plus 86,400 when ``end`` comes first."""
+    return F.when(end < start, end - start + 86_400).otherwise(end - start)
 
 
 def week_parts(d: Column) -> tuple[Column, Column, Column]:

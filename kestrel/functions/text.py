@@ -6,8 +6,6 @@ whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,8 +73,3 @@ def email_provider(address: Column | str) -> Column:
     at = F.instr(c, "@")
     dot = F.instr(c, ".")
     return F.when((at > 0) & (dot > at), c.substr(at + 1, dot - at - 1))
-
-
-def strip_trailing(text: Column | str, sep: str) -> Column:
-    """Remove trailing runs of ``sep``, as Java's split drops trailing empties."""
-    return F.regexp_replace(_col(text), f"(?:{re.escape(sep)})+$", "")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.functions.dates import format_times
-from kestrel.operators.relational import rank_top_k
+from kestrel.operators.relational import project, rank_top_k
 
 
 def upsert(table: DataFrame, updates: DataFrame, key: str, order: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def get_rows(table: DataFrame, keys: DataFrame, key: str, columns: list[str] | N
     """Rows of ``table`` whose key is in ``keys``; unknown keys give nothing."""
     k = keys.select(F.col(keys_col or key).alias(key))
     rows = table.join(k, key, "left_semi")
-    return rows.select(key, *columns) if columns else rows
+    return project(rows, [key, *columns]) if columns else rows
 
 
 def has_rows(table: DataFrame, keys: DataFrame, key: str, keys_col: str) -> DataFrame:

@@ -112,11 +112,6 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Position of each row within its group, from 1."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
 def group_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     """All rows of each key as a list of structs sorted by ``order`` (repeats stay)."""
     cols = [order] + [c for c in df.columns if c != order]
@@ -126,24 +121,19 @@ def group_rows(df: DataFrame, key: str, order: str) -> DataFrame:
         .alias("rows"))
 
 
-def secondary_sort(df: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
-    """Keep each group in one partition, sorted by the group then ``order``."""
-    return df.repartition(group).sortWithinPartitions(group, *order)
+def sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows in a total ``order``, checkpointed to the shared folder so that every later read sees the same partitions."""
+    shared_dir(df.sparkSession)
+    return df.orderBy(*order).checkpoint(eager=True)
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
-    """Add the 1-based position of every row in a total ``order``.
+def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add the 1-based position of every row of ``sorted_once``, or of those that a filter left of them.
 
-    The sorted rows are checkpointed to the shared folder so the offset
-    table and the final numbering see the same partitions; the offsets are
-    one row per partition.
+    Each task numbers its own rows and adds the number of rows before its
+    partition; these offsets are one row per partition.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    sorted_ = (df.orderBy(*order)
-               .withColumn("_p", F.spark_partition_id())
-               .withColumn("_i", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    sorted_ = df.withColumns({"_p": F.spark_partition_id(), "_i": F.monotonically_increasing_id()})
     # One (count, first id) pair per partition, turned into a literal array
     # indexed by partition rather than a global window.
     counts = sorted_.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_i").alias("_first"))
@@ -155,6 +145,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     return sorted_.withColumn(name, F.col("_i") + shift + 1).drop("_p", "_i")
 
 
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """Add the 1-based position of every row in a total ``order``."""
+    return with_position(sorted_once(df, order), name)
+
+
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str,
                   bucket: Column, name: str = "running") -> DataFrame:
     """Running sum of ``value`` per ``key`` after every row, in ``order``.
@@ -231,10 +226,12 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     group's first row. The per-group first positions are one row per group,
     combined map-side before they are joined back.
     """
-    ordered = with_global_position(df, [*[F.col(k).asc() for k in keys], *order], "_g")
-    first = ordered.groupBy(*keys).agg(F.min("_g").alias("_g0"))
-    first = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_g0")
-    same = [ordered[k].eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    joined = ordered.join(first, same)
-    return (joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
-            .drop("_g", "_g0", *[f"_k{i}" for i in range(len(keys))]))
+    ordered = with_global_position(df, [*[F.col(k).asc() for k in keys], *order], name)
+    return count_from_first(ordered, ordered.groupBy(*keys).agg(F.min(name).alias(name)), keys, [name])
+
+
+def count_from_first(df: DataFrame, first: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Turn positions over all groups into those within each group, given each group's ``first`` ones."""
+    first = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(n).alias(f"_{n}") for n in names])
+    joined = df.join(first, [df[k].eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    return joined.select(*[(F.col(c) - F.col(f"_{c}") + 1).cast("int").alias(c) if c in names else df[c] for c in df.columns])

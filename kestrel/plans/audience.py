@@ -28,6 +28,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import clock_duration
 from kestrel.functions.text import decode_xml_entities, normalize_title
 from kestrel.session import get_session, read_table, spread
 
@@ -106,9 +107,7 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool
                      normalize_title(F.col("v.p")).alias("program"),
                      F.col("v.start_s").alias("start_s"),
                      F.col("v.end_s").alias("end_s")))
-    duration = F.col("end_s") - F.col("start_s")
-    return views.withColumn(
-        "duration", F.when(F.col("end_s") < F.col("start_s"), duration + 86_400).otherwise(duration))
+    return views.withColumn("duration", clock_duration(F.col("start_s"), F.col("end_s")))
 
 
 def first_minute(start_s: Column) -> Column:

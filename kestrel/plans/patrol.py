@@ -29,6 +29,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import drop_sentinels
 from kestrel.operators.spatial import corridor_pairs, radius_join, radius_pairs, segment_cells
 from kestrel.session import get_session, read_table, spread
 
@@ -77,10 +78,7 @@ def quarantine_tracks(tracks: DataFrame) -> DataFrame:
     A coordinate of 0 and a ``track_time`` of '', '###' or '\\N' are missing; a
     row is 'ok' when x, y, track_time and insert_time are all present.
     """
-    x = F.when(F.col("x") != 0, F.col("x"))
-    y = F.when(F.col("y") != 0, F.col("y"))
-    tt = F.when(~F.col("track_time").isin(TRACK_TIME_SENTINELS), F.col("track_time"))
-    cleaned = tracks.withColumn("x", x).withColumn("y", y).withColumn("track_time", tt)
+    cleaned = drop_sentinels(tracks, {"x": [0], "y": [0], "track_time": TRACK_TIME_SENTINELS})
     ok = (F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("track_time").isNotNull()
           & F.col("insert_time").isNotNull())
     return cleaned.withColumn("status", F.when(ok, "ok").otherwise("bad"))

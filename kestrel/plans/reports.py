@@ -39,13 +39,19 @@ def top_per_group_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Finished orders numbered per customer with the status filter before and after numbering."""
-    orders = _t(spark, root, "orders")
-    is_f = F.col("o_orderstatus") == "F"
-    before = R.number_within(orders.where(is_f), ["o_custkey"], _price_order(), "rn_before")
-    after = R.number_within(orders, ["o_custkey"], _price_order(), "rn_after").where(is_f)
-    return (before.select("o_orderkey", "o_custkey", "rn_before")
-            .join(after.select("o_orderkey", "rn_after"), "o_orderkey"))
+    """Finished orders numbered per customer with the status filter before and after numbering.
+
+    One sort serves both numbers: what the filter leaves of it is still in order.
+    """
+    orders = R.sorted_once(_t(spark, root, "orders").select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice"),
+                           [F.col("o_custkey").asc(), *_price_order()])
+    every = R.with_position(orders, "rn_after")
+    finished = R.with_position(every.where(F.col("o_orderstatus") == "F"), "rn_before")
+    first = every.groupBy("o_custkey").agg(F.min("rn_after").alias("rn_after")).join(
+        finished.groupBy("o_custkey").agg(F.min("rn_before").alias("rn_before")).withColumnRenamed("o_custkey", "key"),
+        F.col("o_custkey").eqNullSafe(F.col("key")))
+    return R.count_from_first(finished, first, ["o_custkey"], ["rn_before", "rn_after"]).select(
+        "o_orderkey", "o_custkey", "rn_before", "rn_after")
 
 
 def group_rows_job(spark: SparkSession, root: str) -> DataFrame:

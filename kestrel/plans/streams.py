@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import union_inputs
 from kestrel.session import new_work_dir, table_path
 from kestrel.streaming import jobs as S
 from kestrel.streaming.tables import MergedTable, run_merges
@@ -90,7 +91,7 @@ def stream_union_job(spark: SparkSession, root: str, work: str | None = None) ->
     """Viewing and access log lines fed into one consumer."""
     tv = stream_table(spark, root, "tv_logs").select(F.lit("tv").alias("source"), "file_name", "line")
     acc = stream_table(spark, root, "access_logs").select(F.lit("access").alias("source"), "file_name", "line")
-    return stream_ingest(spark, tv.unionByName(acc), work or new_work_dir(spark, "union"))
+    return stream_ingest(spark, union_inputs(tv, acc), work or new_work_dir(spark, "union"))
 
 
 def stream_route_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.plans.audience import (CONCURRENT_VIEWERS_SQL, EXPAND_MINUTES_SQL, LAST_MINUTE, PARSE_VIEWING_LOGS_SQL, REACH_SECONDS,
+from kestrel.plans.audience import (EXPAND_MINUTES_SQL, LAST_MINUTE, PARSE_VIEWING_LOGS_SQL, REACH_SECONDS,
                                     new_from, parse_viewing_logs, spans_by_box, touched_minutes)
 from kestrel.session import read_table, saved, spread
 

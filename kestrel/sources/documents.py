@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.files import read_json_lines
+
 
 def document_options(uri: str, database: str, collection: str,
                      read_preference: str | None = None, **extra: str) -> dict[str, str]:
@@ -29,8 +31,7 @@ def read_documents(spark: SparkSession, options: dict[str, str] | None = None,
     if options is not None:
         reader = spark.read.format("mongodb").options(**options)
         return (reader.schema(schema) if schema else reader).load()
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.json(path)
+    return read_json_lines(spark, path, schema)
 
 
 def write_documents(df: DataFrame, options: dict[str, str] | None = None, path: str | None = None,

@@ -43,8 +43,3 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Names of the catalog's tables, as a DataFrame."""
     rows = [(t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
     return spark.createDataFrame(rows, "name string, table_type string, is_temporary boolean")
-
-
-def append_to_table(df: DataFrame, name: str) -> None:
-    """Append rows to a catalog table, creating it from ``df``'s schema if absent."""
-    df.write.mode("append").format("parquet").saveAsTable(name)

@@ -291,10 +291,10 @@ def test_number_within_hot_group(spark):
 
 
 def test_clock_duration_and_lookup_join(spark):
-    from kestrel.functions.dates import clock_duration
+    from kestrel.functions.dates import clock_duration, clock_seconds
     df = spark.createDataFrame([("23:50:00", "00:10:00"), ("10:00", "10:01:30"), ("24:05:61", "x")],
                                "s string, e string")
-    assert [r[0] for r in df.select(clock_duration(F.col("s"), F.col("e"))).collect()] == [1200, 90, None]
+    assert [r[0] for r in df.select(clock_duration(clock_seconds(F.col("s")), clock_seconds(F.col("e")))).collect()] == [1200, 90, None]
     facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z")], "k long, v string")
     lookup = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
     assert rows(relational.lookup_join(facts, lookup, "k"), "k", "name") == [(1, "one"), (2, "two")]
