@@ -378,12 +378,15 @@ def test_radius_join_with_a_crowded_cell(spark):
         assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
 
 
-def test_ratings_plan_removes_repeats_before_it_shuffles_and_never_ships_the_text(spark):
+def test_ratings_plan_shuffles_each_view_once_and_then_only_summed_changes(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = audience.channel_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(line" not in plan
-    first = plan[plan.rindex("Exchange hashpartitioning(channel"):]
-    assert "partial_max(reached" in first and plan.count("hashpartitioning(day") == 1
+    by_box = plan.rindex("Exchange hashpartitioning(day")
+    views, counts = plan[by_box:], plan[:by_box]
+    assert ["box_id" in line for line in plan.splitlines() if "Exchange hash" in line].count(True) == 1
+    assert "box_id" in views.splitlines()[0] and "sequence(" not in views  # no row for each minute
+    assert "partial_sum(viewers" in counts[counts.rindex("Exchange hashpartitioning(channel"):]
 
 
 def test_no_audience_exchange_carries_raw_lines(spark):
