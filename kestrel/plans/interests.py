@@ -3,16 +3,19 @@
 Scale notes. Pairs of tags are never listed per user, which would grow with the
 square of a user's tags. Instead the users are dealt into parts, and each task
 counts the pairs of two blocks of tags for one part in a single matrix product.
+A user's vector of interests holds only the user's own tags, so segments cost
+what users hold, not users times all tags.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from bisect import bisect_left
+from math import ceil, fsum
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,16 +93,19 @@ def user_segments(scores: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     ``scores`` has ``userid``, ``tagid`` and ``score``; scores of 0 are left out. Of
     several starts the one with the smallest squared distances is kept.
     """
-    scores = scores.where(F.col("score") != 0)
+    scores = saved(scores.where(F.col("score") != 0), "scores")
     tags = [row.tagid for row in scores.select("tagid").distinct().orderBy("tagid").collect()]  # the columns of a user's vector
     spark = scores.sparkSession
     if not tags:
         return spark.createDataFrame([], "userid long, segment int")
-    place = F.create_map(*(F.lit(x) for at, tag in enumerate(tags) for x in (tag, at)))
-    per_user = scores.groupBy("userid").agg(
-        F.map_from_entries(F.collect_list(F.struct(place[F.col("tagid")], "score"))).alias("scores"), F.sum("score").alias("total"))
-    shares = F.transform(F.sequence(F.lit(0), F.lit(len(tags) - 1)), lambda at: F.coalesce(F.col("scores")[at] / F.col("total"), F.lit(0.0)))
-    users = saved(per_user.select("userid", shares.alias("shares")), "interests").select("userid", array_to_vector("shares").alias("features"))
+
+    @F.udf(VectorUDT())
+    def shares(held):
+        total = fsum(row.score for row in held)
+        return Vectors.sparse(len(tags), [(bisect_left(tags, row.tagid), row.score / total) for row in held])
+
+    held = scores.groupBy("userid").agg(F.sort_array(F.collect_list(F.struct("tagid", "score"))).alias("held"))
+    users = saved(held.select("userid", shares("held").alias("features")), "interests")
     if users.select("features").distinct().limit(2).count() < 2:
         return users.select("userid", F.lit(1).alias("segment"))
     users.persist()

@@ -228,6 +228,13 @@ def test_segments_group_equal_and_similar_users(spark):
     assert _rows(interests.user_segments(one)) == [(1, 1), (2, 1)] and interests.user_segments(one.limit(0)).collect() == []
 
 
+def test_segments_of_users_with_very_many_tags(spark):
+    scores = spark.range(30_000).select((F.col("id") % 3_000).alias("userid"), F.col("id").cast("int").alias("tagid"), F.lit(1.0).alias("score"))
+    common = spark.range(3_000).select("id", (-1 - F.col("id") % 8).cast("int"), F.lit(90.0))  # one of eight tags is most of a user's interest
+    found = {r.userid: r.segment for r in interests.user_segments(scores.union(common)).collect()}
+    assert len(found) == 3_000 and set(found.values()) == set(range(1, 9))
+
+
 def test_drift_tells_null_from_empty_text(spark):
     row = "id long, v double, t string"
     source = spark.createDataFrame([(1, 1.0, None), (2, 1.0, "a"), (3, 2.0, "A"), (4, None, None), (6, 1.0, "x")], row)
