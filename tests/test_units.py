@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -378,6 +379,12 @@ def test_radius_join_with_a_crowded_cell(spark):
         assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
 
 
+def test_near_pairs_are_not_shuffled(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = patrol.radius_pairs_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*dist#", plan)
+
+
 def test_ratings_plan_shuffles_each_view_once_and_then_only_summed_changes(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = audience.channel_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
