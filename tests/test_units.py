@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import packing as C
 from kestrel.functions.dates import week_parts
 from kestrel.operators import aggregates as A
-from kestrel.operators import keyed, relational
+from kestrel.operators import keyed, relational, spatial
 from kestrel.operators.spatial import corridor_pairs, radius_join
 from kestrel.plans import audience, patrol, sync, text
 from kestrel.sources import files
@@ -379,12 +380,30 @@ def test_radius_join_with_a_crowded_cell(spark):
         assert got[j] == sorted(i for i, px, py in pts if ((px - x) ** 2 + (py - y) ** 2) ** 0.5 < 500)
 
 
+def test_tiles_dealt_to_several_tasks_give_the_same_lists(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "TILE_ROWS", 7)
+    monkeypatch.setattr(spatial, "LIST_IDS", 40)
+    inc, idata = _points(spark, 60, 5, "incident_id")
+    pts, pdata = _points(spark, 900, 6, "id")
+    named = pts.withColumn("id", F.concat(F.lit("é"), F.lpad("id", 4, "0")))
+    for points, name in ((pts, int), (named, "é{:04}".format)):
+        got = sorted((r.incident_id, r.track_ids) for r in radius_join(inc, points, 500.0).collect())
+        assert got == sorted((i, sorted({name(j) for j, px, py in pdata if None not in (x, px) and math.hypot(px - x, py - y) < 500}))
+                             for i, x, y in idata)
+
+
 def test_near_pairs_are_not_shuffled(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = patrol.radius_pairs_job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\([^)]*dist#", plan)
 
 
+def test_lists_of_near_points_are_made_without_a_shuffle_of_pairs(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = patrol.radius_join_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(incident_id" not in plan
+
+
 def test_ratings_plan_shuffles_each_view_once_and_then_only_summed_changes(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = audience.channel_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
