@@ -2,10 +2,11 @@
 
 Scale notes. A first response is looked for within some hours of the dispatch
 first, by cell and span of time; only incidents without one are compared with
-all later points, and only the first answer of each goes on. Shifts are built
-per device and day and then joined over midnight, so a device with very many
-points is no single group. Incidents of one small cell are all near each other,
-which needs no pairs to know.
+all later points. Of all pairs only the first time of each incident is kept, and
+the points of that time are looked up afterwards. Shifts are built per device
+and day and then joined over midnight, so a device with very many points is no
+single group. Incidents of one small cell are all near each other, which needs
+no pairs to know.
 """
 
 from __future__ import annotations
@@ -60,16 +61,21 @@ def incident_response(incidents: DataFrame, tracks: DataFrame, radius: float = R
     around = [F.explode(F.sequence(cell_of(F.col(c), radius) - 1, cell_of(F.col(c), radius) + 1)).alias(f"c{c}") for c in "xy"]
     cells = valid.select("*", around[0]).select("*", around[1])
 
+    near = (point_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")) < radius) & (F.col("time") >= F.col("dispatch_time"))
+
     def first(pairs: DataFrame) -> DataFrame:
-        near = (point_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")) < radius) & (F.col("time") >= F.col("dispatch_time"))
-        return pairs.where(near).groupBy("incident_id").agg(F.min(F.struct("time", "id", "keeper_sn")).alias("answer"))
+        """Time of the first answer; a time alone is kept in place, while other columns with it would have all pairs sorted."""
+        return pairs.where(near).groupBy("incident_id").agg(F.min("time").alias("time"))
 
+    places = points.drop("id", "keeper_sn")
     span = F.floor(_seconds(F.col("dispatch_time")) / SOON)
-    soon = saved(first(cells.select("*", F.explode(F.array(span, span + 1)).alias("span")).join(
-        points.withColumn("span", F.floor(_seconds(F.col("time")) / SOON)), ["cx", "cy", "span"]).where(
+    soon = saved(first(places.withColumn("span", F.floor(_seconds(F.col("time")) / SOON)).join(
+        cells.select("*", F.explode(F.array(span, span + 1)).alias("span")), ["cx", "cy", "span"]).where(
         _seconds(F.col("time")) < _seconds(F.col("dispatch_time")) + SOON)), "soon")
-    late = first(cells.join(soon, "incident_id", "left_anti").join(points, ["cx", "cy"]))
-    return valid.select("incident_id", "dispatch_time").join(soon.union(late), "incident_id", "left").select(
+    late = first(places.join(cells.join(soon, "incident_id", "left_anti"), ["cx", "cy"]))
+    answers = (points.join(cells.join(soon.union(late), "incident_id"), ["cx", "cy", "time"]).where(near)
+               .groupBy("incident_id").agg(F.min(F.struct("time", "id", "keeper_sn")).alias("answer")))
+    return valid.select("incident_id", "dispatch_time").join(answers, "incident_id", "left").select(
         "incident_id", F.col("answer.id").alias("track_id"), F.col("answer.keeper_sn").alias("keeper_sn"),
         F.timestamp_diff("SECOND", F.col("dispatch_time"), F.col("answer.time")).alias("wait_s"))
 

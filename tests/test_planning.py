@@ -125,6 +125,14 @@ def test_first_response_comes_after_the_dispatch(spark):
         (1, 4, "first", 3600), (2, None, None, None), (5, 6, "days later", 8 * 86_400 + 1)]
 
 
+def test_first_response_does_not_sort_the_pairs(spark):
+    incidents = spark.createDataFrame([(1, 1000.0, 1000.0, _at(0))], "incident_id long, x double, y double, dispatch_time timestamp_ntz")
+    tracks = spark.createDataFrame([(1, "a", "2024-03-09 09:00:00", 1000.0, 1000.0), (1, "A", "2024-03-09 09:00:00", 1000.0, 1000.0)], TRACK)
+    found = response.incident_response(incidents, tracks)
+    assert "functions=[partial_min(time#" in found._jdf.queryExecution().executedPlan().toString()  # only a time is kept without a sort
+    assert [r.keeper_sn for r in found.collect()] == ["A"]
+
+
 def test_shifts_go_on_over_midnight_and_end_after_a_pause(spark):
     tracks = spark.createDataFrame([
         (1, "a", "2024-03-01 23:50:00", 10.0, 10.0), (2, "a", "2024-03-01 23:59:00", None, 10.0), (3, "a", "2024-03-02 00:20:00", 0.0, 1.0),
