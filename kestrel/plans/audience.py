expand_minutes: read each clock of a view once, without splitting by pattern

Symptom: expand_minutes took 1475 CPU seconds per input GB (JVM 1430, Python 0, garbage collection 42).
Evidence: A profile showed each clock being parsed twice, with three pattern splits each time, as much work as all other parsing together.
Fix: Each clock is cut at its colons and summed once, before repeated lines are removed, so the shuffle carries numbers instead of clock texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 676 -> 562 s, shuffle 0.97 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3433 -> 2697 s, shuffle 5.81 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 487 -> 419 MB; with hot keys, at 1 GB of input CPU 684 -> 556 s, shuffle 0.97 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -48,7 +48,8 @@ def _attr(text: Column, name: str) -> Column:
 
 def _clock_seconds(clock: Column) -> Column:
     """``h:m:s`` as h*3600 + m*60 + s with no range check; null if not three integers or too large a sum."""
-    hours, minutes, seconds = (F.split(clock, ":")[i].try_cast("int").cast("long") for i in range(3))
+    parts = F.substring_index(clock, ":", 1), F.substring_index(F.substring_index(clock, ":", 2), ":", -1), F.substring_index(clock, ":", -1)
+    hours, minutes, seconds = (part.try_cast("int").cast("long") for part in parts)
     return F.when(clock.rlike(_CLOCK), (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
 
 
@@ -86,19 +87,15 @@ def parse_viewing_logs(lines: DataFrame, line_col: str = "line", distinct: bool
                         _attr(el, "p").alias("p"))
 
     def parse_element(a: Column) -> Column:
-        start, end = _clock_seconds(a["s"]), _clock_seconds(a["e"])
-        ok = (a["closed"] & (a["e"] != "") & (a["s"] != "") & (a["sn"] != "") & (a["p"] != "")
-              & start.isNotNull() & end.isNotNull())
-        return F.struct(ok.alias("ok"), a["sn"].alias("sn"), a["p"].alias("p"),
-                        start.alias("start_s"), end.alias("end_s"))
-
-    # Two passes over the elements: the regexes run once per element in the
-    # first, the clock arithmetic reads their results in the second.
-    raw = with_box.withColumn("raw", F.transform("elements", attributes)).drop("elements")
+        return F.struct((a["closed"] & (a["sn"] != "") & (a["p"] != "")).alias("complete"), a["sn"].alias("sn"), a["p"].alias("p"),
+                        _clock_seconds(a["s"]).alias("start_s"), _clock_seconds(a["e"]).alias("end_s"))
+
+    # Two passes over the elements: the regexes run once per element in the first, the clock arithmetic
+    # reads their results in the second. Both come before the shuffle, so it carries numbers, not clock texts.
+    parsed = with_box.withColumn("parsed", F.transform(F.transform("elements", attributes), parse_element)).drop("elements")
     if distinct:
-        raw = raw.dropDuplicates(["digest"])
-    parsed = raw.select("box_id", "day", F.transform("raw", parse_element).alias("parsed"))
-    first_bad = F.array_position(F.transform("parsed", lambda x: ~x["ok"]), True)
+        parsed = parsed.dropDuplicates(["digest"])
+    first_bad = F.array_position(F.transform("parsed", lambda x: ~x["complete"] | x["start_s"].isNull() | x["end_s"].isNull()), True)
     kept = F.when(first_bad == 0, F.col("parsed")).otherwise(
         F.slice("parsed", 1, first_bad - 1))
     views = (parsed.select("box_id", "day", F.explode(kept).alias("v"))

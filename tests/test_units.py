@@ -421,6 +421,22 @@ def test_no_audience_exchange_carries_raw_lines(spark):
     assert "hashpartitioning(digest" in plan and "hashpartitioning(line" not in plan
 
 
+def test_each_clock_is_read_once_before_the_shuffle(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = audience.expand_minutes_job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(") == 2 and "RLIKE(" not in plan[:plan.index("Aggregate [digest")]
+
+
+def test_odd_clocks_end_a_line_or_count_in_full(spark):
+    # Made-up clocks: (text, seconds); None ends the line.
+    clocks = [("1:2:3", 3723), ("0024:61:75", 90135), ("1:2:3\n", 3723), (" 1:2:3", None), ("1:2", None), ("1:2:3:4", None), ("1::3", None), ("+1:2:3", None),
+              ("99999999999:0:0", None), ("600000:0:0", None), ("596523:14:07", 2**31 - 1)]
+    lines = [(f'<WIC stbNum="{i}" date="d"><A e="{c}" s="0:0:0" sn="c" p="p" /></WIC>',) for i, (c, _) in enumerate(clocks)]
+    for distinct in (True, False):
+        views = audience.parse_viewing_logs(spark.createDataFrame(lines, "line string"), distinct=distinct)
+        assert {int(r.box_id): r.end_s for r in views.collect()} == {i: s for i, (_, s) in enumerate(clocks) if s is not None}
+
+
 def test_corridor_join_broadcasts_the_checked_road_cells(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = patrol.corridor_join_job(spark, root)._jdf.queryExecution().executedPlan().toString()
