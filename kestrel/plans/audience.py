@@ -16,9 +16,9 @@ with one shuffle on the line text where the result counts views (views,
 minutes, daily seconds); the per-minute distinct counts skip that shuffle,
 since a repeated line only repeats boxes already counted. For these counts the
 views of a box and day come together first, one row each, and give up the
-minutes that an earlier view touched. What is left changes the number of viewers
-at two minutes only. These changes are summed, and no row for each box and minute
-is ever made. A hot box spreads over its days.
+minutes that an earlier view touched. What is left is cut at full hours, and changes
+the number of viewers at two minutes only. These changes are summed, and no row for
+each box and minute is ever made. A hot box spreads over its days.
 """
 
 from __future__ import annotations
@@ -147,38 +147,52 @@ def new_from(*keys: str, among: Column | None = None) -> Column:
     return F.greatest("lo", F.max(hi).over(earlier) + 1)
 
 
-def _per_minute(changes: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
-    """Running counts for every minute, from rows that say by how much they change at a ``minute``."""
-    sums = changes.groupBy(*keys, "minute").agg(*(F.sum(c).alias(c) for c in counts))
-    order = Window.partitionBy(*keys).orderBy("minute")
-    steady = sums.select(*keys, "minute", F.lead("minute").over(order).alias("next"), *(F.sum(c).over(order).alias(c) for c in counts))
-    return steady.where(F.col(counts[0]) > 0).withColumn("minute", F.explode(F.sequence("minute", F.col("next") - 1))).drop("next")
+def _per_minute(spans: DataFrame, keys: list[str], counts: list[str], together: bool = False) -> DataFrame:
+    """Per day, minute and ``keys``: the sums of ``counts`` over the spans (``lo`` to ``hi``) that touch the minute.
+
+    A span changes the counts at two minutes only. Spans are cut at full hours and
+    running counts start anew each hour, so an hour needs no rows of others. With
+    ``together`` the rows whose key is null count all keys as one: they become the
+    column ``concurrent`` of the others, before there is a row for each minute.
+    """
+    hour = F.explode(F.sequence(*(F.floor(F.col(c) / 60).cast("int") for c in ("lo", "hi"))))
+    start, end = F.greatest("lo", F.col("hour") * 60), (F.col("hour") + 1) * 60
+    changes = spans.select("day", *keys, *counts, "lo", "hi", hour.alias("hour")).select(*keys, "day", "hour", F.inline(F.array(
+        F.struct(start.alias("minute"), *counts),
+        F.struct((F.col("hi") + 1).alias("minute"), *((-F.col(c)).alias(c) for c in counts))))).where(F.col("minute") < end)
+    sums = changes.groupBy(*keys, "day", "hour", "minute").agg(*(F.sum(c).alias(c) for c in counts))
+    if together:
+        sums = sums.repartition("day", "hour")
+    order = Window.partitionBy("hour", "day", *keys).orderBy("minute")
+    steady = sums.select(*keys, "day", "hour", "minute", F.coalesce(F.lead("minute").over(order), end).alias("next"), *(F.sum(c).over(order).alias(c) for c in counts))
+    watched, length = F.col(counts[0]) > 0, F.col("next") - F.col("minute")
+    if not together:
+        return steady.where(watched).select(*keys, "day", *counts, F.explode(F.sequence("minute", F.col("next") - 1)).alias("minute"))
+    # The counts of all keys for each minute up to the end of the hour, so minutes are looked up from the end.
+    whole = Window.partitionBy("hour", "day").orderBy(*keys, "minute").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    everyone = F.flatten(F.collect_list(F.when(F.col(keys[0]).isNull(), F.array_repeat(counts[0], length))).over(whole))
+    found = steady.withColumn("everyone", everyone).where(watched & F.col(keys[0]).isNotNull())
+    return found.select(*keys, "day", *counts, "minute", F.posexplode(F.slice("everyone", F.col("minute") - end, length)).alias("after", "concurrent")).withColumn(
+        "minute", F.col("minute") + F.col("after")).drop("after")
 
 
 def concurrent_viewers(views: DataFrame) -> DataFrame:
     """Distinct boxes watching anything in each day and clock minute."""
-    spans = spans_by_box(views).withColumn("new", new_from()).where("new <= hi")
-    changes = spans.select("day", F.inline(F.array(_change(F.col("new"), viewers=1), _change(F.col("hi") + 1, viewers=-1))))
-    return _per_minute(changes, ["day"], ["viewers"]).select("day", "minute", "viewers")
-
-
-def _change(minute: Column, **counts: int) -> Column:
-    return F.struct(minute.alias("minute"), *(F.lit(n).alias(c) for c, n in counts.items()))
+    spans = spans_by_box(views).select("day", new_from().alias("lo"), "hi", F.lit(1).alias("viewers")).where("lo <= hi")
+    return _per_minute(spans, [], ["viewers"]).select("day", "minute", "viewers")
 
 
 def _audience(views: DataFrame, key: str, reach_s: int, together: bool) -> DataFrame:
-    """Viewers and reached boxes per ``key``, day and minute; ``together`` adds all keys as one, under a null key."""
+    """Viewers and reached boxes per ``key``, day and minute; ``together`` adds the viewers of all keys as ``concurrent``."""
     long = F.col("end_s") - F.col("start_s") > reach_s
     spans = spans_by_box(views, key, long.alias("long")).select(
         "day", key, "hi", new_from(key).alias("seen"), F.when(F.col("long"), new_from(key, among=F.col("long"))).alias("reached"),
         *([new_from().alias("any")] if together else []))
-    counted = [("seen", F.col(key), (1, 0)), ("reached", F.col(key), (0, 1)), *([("any", F.lit(None), (1, 0))] if together else [])]
-    changes = F.flatten(F.array(*(
-        F.when(F.col(new) <= F.col("hi"), F.array(*(
-            F.struct(of.cast("string").alias(key), minute.alias("minute"), F.lit(sign * v).alias("viewers"), F.lit(sign * r).alias("reached"))
-            for minute, sign in ((F.col(new), 1), (F.col("hi") + 1, -1))))).otherwise(F.array())
-        for new, of, (v, r) in counted)))
-    return _per_minute(spans.select("day", F.inline(changes)), [key, "day"], ["viewers", "reached"])
+    counted = [("seen", F.col(key), 1, 0), ("reached", F.col(key), 0, 1), *([("any", F.lit(None), 1, 0)] if together else [])]
+    new = spans.select("day", "hi", F.inline(F.array(*(
+        F.struct(of.cast("string").alias(key), F.col(lo).alias("lo"), F.lit(viewers).alias("viewers"), F.lit(reached).alias("reached"))
+        for lo, of, viewers, reached in counted)))).where("lo <= hi")
+    return _per_minute(new, [key], ["viewers", "reached"], together)
 
 
 def audience(views: DataFrame, key: str = "channel", reach_s: int = REACH_SECONDS) -> DataFrame:
@@ -207,9 +221,7 @@ def ratings(views: DataFrame, key: str = "channel", universe: int = PANEL_SIZE,
     viewers / all boxes watching that minute, each times 100.
     """
     counts = _audience(views, key, reach_s, together=True)
-    concurrent = F.max(F.when(F.col(key).isNull(), F.col("viewers"))).over(Window.partitionBy("day", "minute"))
-    joined = counts.withColumn("concurrent", concurrent).where(F.col(key).isNotNull())
-    return joined.select(
+    return counts.select(
         key, "day", "minute",
         (F.col("viewers") / F.lit(universe) * 100).alias("rating"),
         (F.col("reached") / F.lit(universe) * 100).alias("reach"),

@@ -415,6 +415,29 @@ def test_ratings_plan_shuffles_each_view_once_and_then_only_summed_changes(spark
     assert "partial_sum(viewers" in counts[counts.rindex("Exchange hashpartitioning(channel"):]
 
 
+def test_ratings_shuffle_nothing_that_has_a_row_for_each_minute(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = audience.program_ratings_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3
+    assert "explode(" in plan[:plan.index("Exchange hashpartitioning(")]
+
+
+def test_ratings_of_views_over_hours_gaps_and_odd_clocks(spark):
+    # (box, channel, start, end) in seconds: over full hours, up to one, from one, repeated, overlapping, past 24:00 and over midnight.
+    views = [(1, "a", 3_000, 11_000), (1, "a", 3_000, 11_000), (1, "a", 7_100, 7_199), (2, "a", 7_200, 7_230), (2, "b", 3_540, 3_599), (3, "b", 3_600, 3_700),
+             (3, "a", 3_650, 3_660), (4, "", 90_000, 97_300), (5, "b", 86_000, 60), (5, "b", 20_000, 19_000)]
+    boxes, reached, everyone = {}, {}, {}
+    for box, channel, start, end in views:
+        for minute in range(start // 60, (1439 if end // 3600 < start // 3600 else end // 60) + 1):
+            boxes.setdefault((channel, minute), set()).add(box)
+            everyone.setdefault(minute, set()).add(box)
+            if end - start > 60:
+                reached.setdefault((channel, minute), set()).add(box)
+    want = sorted((c, m, float(len(b)), float(len(reached.get((c, m), ()))), len(b) / len(everyone[m]) * 100) for (c, m), b in boxes.items())
+    found = audience.ratings(spark.createDataFrame([(str(b), "d", c, s, e) for b, c, s, e in views], "box_id string, day string, channel string, start_s int, end_s int"), universe=100)
+    assert sorted(tuple(r) for r in found.drop("day").collect()) == want
+
+
 def test_no_audience_exchange_carries_raw_lines(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     plan = audience.parse_viewing_logs_job(spark, root)._jdf.queryExecution().executedPlan().toString()
