@@ -119,10 +119,7 @@ def vector_classes(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     valid = rows.where(F.col("label").isNotNull() & valid_vector(F.col("embedding")))
     sizes = valid.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
     dims = sizes.dims if sizes else 1
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    distinct = saved(valid.where(F.size("embedding") == dims).groupBy("label", "d1", "d2").agg(
-        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")).withColumn(
-        "unit", F.transform("embedding", lambda x: x.cast("double") / norm)).drop("embedding"), "vectors")
+    distinct = saved(_unit_vectors(valid.where(F.size("embedding") == dims)), "vectors")
 
     found = saved(_links(distinct, dims, cosine), "found")
     roots = connected_components(found.where("rep <> root").select(F.col("rep").alias("a"), F.col("root").alias("b")))
@@ -137,6 +134,17 @@ def vector_classes(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         (F.col("vec_id") == component).alias("kept"))
 
 
+def _unit_vectors(valid: DataFrame) -> DataFrame:
+    """One row for equal vectors of a label: their smallest id (``rep``), how many ``copies`` there are, and the ``unit`` vector.
+
+    The length is a value of its own from the merging on. As part of the division it would be summed anew for each component.
+    """
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    merged = valid.withColumn("length", length).groupBy("label", "d1", "d2").agg(
+        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), F.first("length").alias("length"))
+    return merged.withColumn("unit", F.transform("embedding", lambda x: x.cast("double") / F.col("length"))).drop("embedding", "length")
+
+
 def _links(distinct: DataFrame, dims: int, cosine: float) -> DataFrame:
     """Task by task, the smallest id connected with each vector (``rep``, ``root``) and its ``links``, copies included."""
     total = distinct.count()

@@ -110,6 +110,14 @@ def test_vector_classes_equal_those_of_all_pairs(spark, monkeypatch):
         assert _vector_classes(spark, [*rows, *odd]) == _all_classes(rows, 0.93) + alone
 
 
+def test_the_length_of_a_vector_is_summed_once_for_all_its_components(spark):
+    rows = [(7, 1, [3.0, 4.0], 1, 1), (5, 1, [3.0, 4.0], 1, 1), (6, 1, [0.0, 2.0], 2, 2)]
+    found = vector_duplicates._unit_vectors(spark.createDataFrame(rows, "vec_id long, label long, embedding array<float>, d1 long, d2 long"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda x" in plan and "/ sqrt(aggregate(" not in plan.lower()
+    assert sorted((r.rep, r.copies, r.unit) for r in found.collect()) == [(5, 2, [0.6, 0.8]), (6, 1, [0.0, 1.0])]
+
+
 def test_vector_classes_of_odd_tables(spark):
     assert _vector_classes(spark, []) == []
     assert _vector_classes(spark, [(5, [0.0, 0.0], 1), (6, None, None)]) == [(5, 0, 5, True), (6, 0, 6, True)]
