@@ -16,7 +16,7 @@ with one shuffle on the line text where the result counts views (views,
 minutes, daily seconds); the per-minute distinct counts skip that shuffle,
 since a repeated line only repeats boxes already counted. For these counts the
 views of a box and day come together first, one row each, and give up the
-minutes that an earlier view touched. What is left is cut at full hours, and changes
+minutes that an earlier view touched. What is left is cut every few hours, and changes
 the number of viewers at two minutes only. These changes are summed, and no row for
 each box and minute is ever made. A hot box spreads over its days.
 """
@@ -35,6 +35,8 @@ from kestrel.session import get_session, read_table, spread
 PANEL_SIZE = 25_000
 REACH_SECONDS = 60
 LAST_MINUTE = 1439
+#: Minutes in a part of the day that is counted by itself; few views go on into the next one.
+PART_MINUTES = 180
 
 _ELEMENT = r"(?i)<a\s[^>]*>?"
 _WIC = r"(?i)<wic\s[^>]*"
@@ -150,26 +152,26 @@ def new_from(*keys: str, among: Column | None = None) -> Column:
 def _per_minute(spans: DataFrame, keys: list[str], counts: list[str], together: bool = False) -> DataFrame:
     """Per day, minute and ``keys``: the sums of ``counts`` over the spans (``lo`` to ``hi``) that touch the minute.
 
-    A span changes the counts at two minutes only. Spans are cut at full hours and
-    running counts start anew each hour, so an hour needs no rows of others. With
+    A span changes the counts at two minutes only. Spans are cut into parts of the
+    day and running counts start anew in each, so a part needs no rows of others. With
     ``together`` the rows whose key is null count all keys as one: they become the
     column ``concurrent`` of the others, before there is a row for each minute.
     """
-    hour = F.explode(F.sequence(*(F.floor(F.col(c) / 60).cast("int") for c in ("lo", "hi"))))
-    start, end = F.greatest("lo", F.col("hour") * 60), (F.col("hour") + 1) * 60
-    changes = spans.select("day", *keys, *counts, "lo", "hi", hour.alias("hour")).select(*keys, "day", "hour", F.inline(F.array(
+    part = F.explode(F.sequence(*(F.floor(F.col(c) / PART_MINUTES).cast("int") for c in ("lo", "hi"))))
+    start, end = F.greatest("lo", F.col("part") * PART_MINUTES), (F.col("part") + 1) * PART_MINUTES
+    changes = spans.select("day", *keys, *counts, "lo", "hi", part.alias("part")).select(*keys, "day", "part", F.inline(F.array(
         F.struct(start.alias("minute"), *counts),
         F.struct((F.col("hi") + 1).alias("minute"), *((-F.col(c)).alias(c) for c in counts))))).where(F.col("minute") < end)
-    sums = changes.groupBy(*keys, "day", "hour", "minute").agg(*(F.sum(c).alias(c) for c in counts))
+    sums = changes.groupBy(*keys, "day", "part", "minute").agg(*(F.sum(c).alias(c) for c in counts))
     if together:
-        sums = sums.repartition("day", "hour")
-    order = Window.partitionBy("hour", "day", *keys).orderBy("minute")
-    steady = sums.select(*keys, "day", "hour", "minute", F.coalesce(F.lead("minute").over(order), end).alias("next"), *(F.sum(c).over(order).alias(c) for c in counts))
+        sums = sums.repartition("day", "part")
+    order = Window.partitionBy("part", "day", *keys).orderBy("minute")
+    steady = sums.select(*keys, "day", "part", "minute", F.coalesce(F.lead("minute").over(order), end).alias("next"), *(F.sum(c).over(order).alias(c) for c in counts))
     watched, length = F.col(counts[0]) > 0, F.col("next") - F.col("minute")
     if not together:
         return steady.where(watched).select(*keys, "day", *counts, F.explode(F.sequence("minute", F.col("next") - 1)).alias("minute"))
-    # The counts of all keys for each minute up to the end of the hour, so minutes are looked up from the end.
-    whole = Window.partitionBy("hour", "day").orderBy(*keys, "minute").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The counts of all keys for each minute up to the end of the part, so minutes are looked up from the end.
+    whole = Window.partitionBy("part", "day").orderBy(*keys, "minute").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     everyone = F.flatten(F.collect_list(F.when(F.col(keys[0]).isNull(), F.array_repeat(counts[0], length))).over(whole))
     found = steady.withColumn("everyone", everyone).where(watched & F.col(keys[0]).isNotNull())
     return found.select(*keys, "day", *counts, "minute", F.posexplode(F.slice("everyone", F.col("minute") - end, length)).alias("after", "concurrent")).withColumn(
